@@ -134,30 +134,34 @@ def clean_rfm(rfm: DataFrame, q: float = 0.99, ratio: float = 10.0) -> DataFrame
     """Median-fill, floor Frequency at 1, add Monetary_abs, cap tails at the q quantile.
 
     A column is capped only when its q quantile exceeds ratio x its median.
-    Signed Monetary is never capped.  Quantiles are scalar subqueries of the
-    same plan.
+    Signed Monetary is never capped.  The fitted statistics (three medians,
+    three quantile pairs) are a handful of numbers brought to the driver, like
+    an estimator's fit; pass a checkpointed table, as it is scanned three times.
     """
     base_cols = ["Recency", "Frequency", "Monetary"]
-    meds = exact_quantiles(long_values(rfm, base_cols), [0.5])
+    meds = {r["column"]: r["q"][0]
+            for r in exact_quantiles(long_values(rfm, base_cols), [0.5]).collect()}
 
-    def med(c):
-        return meds.where(F.col("column") == c).select(F.col("q")[0]).scalar()
+    def fill(c):
+        x = F.col(c).cast("double")
+        return F.coalesce(x, F.lit(meds[c])) if meds.get(c) is not None else x
 
-    filled = rfm.select(
-        "CustomerId",
-        *[F.coalesce(F.col(c).cast("double"), med(c)).alias(c) for c in base_cols])
+    filled = rfm.select("CustomerId", *[fill(c).alias(c) for c in base_cols])
     floored = filled.withColumn("Frequency", F.when(F.col("Frequency") < 1, F.lit(1.0))
                                 .otherwise(F.col("Frequency"))) \
                     .withColumn("Monetary_abs", F.abs("Monetary"))
     capped_cols = ["Recency", "Frequency", "Monetary_abs"]
-    qs = exact_quantiles(long_values(floored, capped_cols), [q, 0.5])
+    qs = {r["column"]: r["q"]
+          for r in exact_quantiles(long_values(floored, capped_cols), [q, 0.5]).collect()}
 
     def cap(c):
-        row = qs.where(F.col("column") == c)
-        hi = row.select(F.col("q")[0]).scalar()
-        m = row.select(F.col("q")[1]).scalar()
         x = F.col(c)
-        return F.when((hi > F.lit(ratio) * m) & (x > hi), hi).otherwise(x)
+        if c not in qs:
+            return x
+        hi, m = qs[c]
+        if hi > ratio * m:
+            return F.when(x > F.lit(hi), F.lit(hi)).otherwise(x)
+        return x
 
     return floored.select("CustomerId", cap("Recency").alias("Recency"),
                           cap("Frequency").alias("Frequency"), "Monetary",

@@ -18,6 +18,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "4g")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
