@@ -116,8 +116,10 @@ class PaymentEncoder:
             cols.append(standardized(x, F.lit(self.mus[c]), F.lit(self.sigmas[c])).alias(c))
         for c, levels in self.vocab.items():
             v = F.coalesce(F.col(c), F.lit(self.modes[c]))
-            for lv in levels:
-                cols.append(F.when(v == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{lv}"))
+            # Indicators are named by the level's position: levels may differ only in
+            # case or spaces, which column names cannot tell apart.
+            for i, lv in enumerate(levels):
+                cols.append(F.when(v == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{i}"))
         return rows.select(*keep, *cols)
 
     def to_json(self) -> str:
