@@ -117,3 +117,26 @@ def test_profile_writes_every_section(spark, sf0001, tmp_path):
     assert len(idx) == 14
     for r in idx:
         assert spark.read.parquet(r.path).count() >= 0
+
+
+def _brute_quantile(values, p):
+    v = sorted(values)
+    h = p * (len(v) - 1)
+    lo, hi = int(h // 1), int(-(-h // 1))
+    if lo == hi or v[lo] == v[hi]:
+        return v[lo]
+    return (hi - h) * v[lo] + (h - lo) * v[hi]
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    # Heavy ties, a hot value holding most rows, negatives, a one-row column
+    # and a column of only nulls, spread over more range partitions than values.
+    rows = ([("a", 7.0)] * 40 + [("a", float(v)) for v in range(-5, 20)] + [("a", None)]
+            + [("b", 2.5)] + [("c", None)] + [("d", float(v % 3)) for v in range(11)])
+    long = spark.createDataFrame(rows, "column string, value double").where(F.col("value").isNotNull())
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = {r["column"]: r["q"] for r in pr.exact_quantiles(long.repartition(13), probs).collect()}
+    assert set(got) == {"a", "b", "d"}
+    for col in got:
+        vals = [v for c, v in rows if c == col and v is not None]
+        assert got[col] == pytest.approx([_brute_quantile(vals, p) for p in probs], rel=1e-12)
