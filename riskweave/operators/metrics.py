@@ -2,9 +2,11 @@
 
 ROC work needs, for every distinct score, how many positives and negatives
 score at least as high.  Instead of one global window (a single task), scores
-are first reduced to (score, positives, negatives), then cut into equal-width
-score buckets; bucket totals are tiny, their running sums give each bucket's
-offset, and running sums are taken only within a bucket.  The result is exact.
+are first reduced to (score, positives, negatives), then range-partitioned by
+score, so each partition holds a contiguous score range of bounded size
+whatever the score distribution.  Partition totals are tiny, their running sums
+give each partition's offset, and running sums are taken only within a
+partition.  The result is exact.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORE_BUCKETS = 4096
+from riskweave.session import shared_dir
 
 
 def classification_metrics(df: DataFrame, label: str = "label", pred: str = "pred") -> DataFrame:
@@ -46,19 +48,24 @@ def confusion_matrix(df: DataFrame, label: str = "label", pred: str = "pred") ->
 
 
 def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
-    """Per distinct score: positives and negatives with that score, and with a higher one."""
-    per = df.groupBy(F.col(score).alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    bounds = per.agg(F.min("s").alias("lo"), F.max("s").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return per.select("s", "pos", "neg", F.lit(0).alias("pos_above"), F.lit(0).alias("neg_above"))
-    width = (hi - lo) / SCORE_BUCKETS if hi > lo else 1.0
-    b = F.least(F.floor((F.col("s") - F.lit(lo)) / F.lit(width)), F.lit(SCORE_BUCKETS - 1)).cast("int")
-    per = per.withColumn("_b", b)
+    """Per distinct non-null score: positives and negatives with that score, and with a higher one.
+
+    The per-score table is checkpointed after range partitioning, which fixes
+    each score's partition for the totals and the running sums alike.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  spark.sparkContext.defaultParallelism)
+    per = (df.groupBy(F.col(score).alias("s"))
+             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+             .where(F.col("s").isNotNull())
+             .repartitionByRange(n_parts, F.desc("s"))
+             .withColumn("_b", F.spark_partition_id())
+             .checkpoint())
     totals = per.groupBy("_b").agg(F.sum("pos").alias("bp"), F.sum("neg").alias("bn"))
-    # Offsets of higher buckets: a window over at most SCORE_BUCKETS rows.
-    higher = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    # Partitions run from the highest scores down; the window spans one row per partition.
+    higher = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_b", F.coalesce(F.sum("bp").over(higher), F.lit(0)).alias("op"),
                             F.coalesce(F.sum("bn").over(higher), F.lit(0)).alias("on"))
     within = Window.partitionBy("_b").orderBy(F.desc("s")).rowsBetween(Window.unboundedPreceding, -1)

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from riskweave.operators import metrics as mt
 from riskweave.plans import evaluation as ev
@@ -40,3 +41,23 @@ def test_roc_curve_monotone(spark, sf001):
     for a, b in zip(pts, pts[1:]):
         assert b.fpr >= a.fpr and b.tpr >= a.tpr
     assert (pts[-1].fpr, pts[-1].tpr) == (1.0, 1.0)
+
+
+def test_roc_auc_matches_pair_count(spark):
+    # Many tied scores, one score shared by both classes, a null score (left
+    # out) and more range partitions than distinct scores.
+    rows = ([(1, 0.9)] * 5 + [(0, 0.9)] * 3 + [(1, 0.5), (0, 0.5), (0, 0.1), (1, 0.1)]
+            + [(0, float(i) / 50) for i in range(30)] + [(1, None)])
+    df = spark.createDataFrame(rows, "label int, p double").repartition(11)
+    scored = [(y, p) for y, p in rows if p is not None]
+    pos = [p for y, p in scored if y == 1]
+    neg = [p for y, p in scored if y == 0]
+    wins = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in pos for b in neg)
+    got = mt.roc_auc(df, "label", "p").first()
+    assert got["auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert (got["n_pos"], got["n_neg"]) == (len(pos), len(neg))
+    curve = mt.roc_curve(df, "label", "p").orderBy(F.desc("threshold")).collect()
+    assert len(curve) == len({p for _, p in scored}) + 1
+    for r in curve[1:]:
+        assert r.tpr == pytest.approx(sum(p >= r.threshold for p in pos) / len(pos))
+        assert r.fpr == pytest.approx(sum(p >= r.threshold for p in neg) / len(neg))
