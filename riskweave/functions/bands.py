@@ -95,12 +95,17 @@ def expected_loss(p, limit, lgd: float = LOSS_GIVEN_DEFAULT) -> Column:
     return _col(p) * _col(limit) * F.lit(lgd)
 
 
-def derived_feature_columns(total, count, days_last, days_first) -> dict[str, Column]:
+def derived_feature_columns(total, count, days_last, days_first, clip_log: bool = True) -> dict[str, Column]:
     """The 15 model features from total T, count N and the two day ages.
 
     avg = T/max(1, N); logs clip at 0; D = max(1, first - last); frequency N/D;
     gap D/max(1, N); active when last <= 30; tenure first/7; per day T/D; bands.
+    With ``clip_log=False`` the logs take T and N as they are, so a total
+    below -1 has no log (NULL), as in models trained that way.
     """
+    def log1p(x):
+        return F.log1p(F.greatest(x, F.lit(0.0))) if clip_log else F.log1p(x)
+
     t = _col(total).cast("double")
     n = _col(count).cast("double")
     last = _col(days_last).cast("double")
@@ -110,9 +115,9 @@ def derived_feature_columns(total, count, days_last, days_first) -> dict[str, Co
     return {
         "total_amount": t,
         "avg_amount": t / n1,
-        "log_total_amount": F.log1p(F.greatest(t, F.lit(0.0))),
+        "log_total_amount": log1p(t),
         "transaction_count": n,
-        "log_transaction_count": F.log1p(F.greatest(n, F.lit(0.0))),
+        "log_transaction_count": log1p(n),
         "avg_txn_size": t / n1,
         "days_since_last_transaction": last,
         "days_since_first_transaction": first,

@@ -125,14 +125,25 @@ def behaviour_profile(txn: DataFrame) -> DataFrame:
     )
 
 
-def training_features(txn: DataFrame) -> DataFrame:
-    """The 15 model features per customer, day counts as ages at the snapshot day."""
+def training_features(txn: DataFrame, date_basis: str = "age", clip_log: bool = True) -> DataFrame:
+    """The 15 model features per customer.
+
+    ``date_basis="age"`` gives the two day columns as ages at the table's
+    snapshot day, as scoring requests send them.  ``"epoch"`` gives the UTC
+    days since 1970-01-01 of the last and first payment instead, which
+    reproduces models trained on calendar dates (their recency flag and
+    spans then carry no age information).  ``clip_log`` clips the log inputs
+    at 0.
+    """
     act = customer_activity(valid_payments(txn))
-    snap_day = utc_day(_snapshot(act))
-    cols = derived_feature_columns(
-        "total", "n_amounts",
-        F.datediff(snap_day, utc_day("last_t")),
-        F.datediff(snap_day, utc_day("first_t")))
+    if date_basis == "age":
+        snap_day = utc_day(_snapshot(act))
+        last, first = F.datediff(snap_day, utc_day("last_t")), F.datediff(snap_day, utc_day("first_t"))
+    elif date_basis == "epoch":
+        last, first = F.unix_date(utc_day("last_t")), F.unix_date(utc_day("first_t"))
+    else:
+        raise ValueError(f"date_basis must be 'age' or 'epoch', not {date_basis!r}")
+    cols = derived_feature_columns("total", "n_amounts", last, first, clip_log=clip_log)
     return act.select("CustomerId", *[cols[f].alias(f) for f in MODEL_FEATURES])
 
 

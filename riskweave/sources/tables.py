@@ -106,3 +106,24 @@ def nan_to_null(column: str):
     """A double column with NaN read as SQL NULL (NaN poisons sums and counts)."""
     c = F.col(column)
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+def read_stage_table(spark: SparkSession, path: str) -> DataFrame:
+    """Reload a table an earlier job wrote (Parquet), refusing a missing one by name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        raise FileNotFoundError(f"stage output {path} is missing; run the job that writes it first")
+    return spark.read.parquet(path)
+
+
+def write_feature_list(spark: SparkSession, names: list[str], path: str) -> DataFrame:
+    """Write an ordered feature list as a (position, feature) table and return it."""
+    df = spark.createDataFrame(list(enumerate(names, start=1)), "position int, feature string")
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def read_feature_list(spark: SparkSession, path: str) -> list[str]:
+    """The features of a list written by ``write_feature_list``, in order."""
+    return [r["feature"] for r in read_stage_table(spark, path).orderBy("position").collect()]
