@@ -76,15 +76,20 @@ def customer_activity(valid: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot(activity: DataFrame):
-    """Latest valid event time of the whole table, as a scalar subquery."""
-    return activity.agg(F.max("last_t")).scalar()
+def _snapshot(valid: DataFrame):
+    """Latest valid event time of the whole table, as a scalar subquery.
+
+    Taken from the payment rows directly: a partial max per task and one row
+    per task shuffled, instead of re-running the per-customer aggregation.
+    """
+    return valid.agg(F.max("event_time")).scalar()
 
 
 def rfm(txn: DataFrame) -> DataFrame:
     """Recency (whole days to the snapshot), frequency and signed monetary value."""
-    act = customer_activity(valid_payments(txn))
-    snap = _snapshot(act)
+    valid = valid_payments(txn)
+    act = customer_activity(valid)
+    snap = _snapshot(valid)
     return act.select(
         "CustomerId",
         whole_days_between(F.col("last_t"), snap).alias("Recency"),
@@ -109,8 +114,9 @@ def customer_features(txn: DataFrame) -> DataFrame:
 
 def behaviour_profile(txn: DataFrame) -> DataFrame:
     """The five behaviour-profile inputs per customer, computed from payments."""
-    act = customer_activity(valid_payments(txn))
-    snap = _snapshot(act)
+    valid = valid_payments(txn)
+    act = customer_activity(valid)
+    snap = _snapshot(valid)
     span = F.greatest(F.datediff(utc_day("last_t"), utc_day("first_t")), F.lit(1))
     s, m = F.col("std_amount"), F.col("mean_abs_amount")
     volatility = (F.when(s.isNull() | m.isNull() | (m == 0), F.lit(0.0))
@@ -135,9 +141,10 @@ def training_features(txn: DataFrame, date_basis: str = "age", clip_log: bool =
     spans then carry no age information).  ``clip_log`` clips the log inputs
     at 0.
     """
-    act = customer_activity(valid_payments(txn))
+    valid = valid_payments(txn)
+    act = customer_activity(valid)
     if date_basis == "age":
-        snap_day = utc_day(_snapshot(act))
+        snap_day = utc_day(_snapshot(valid))
         last, first = F.datediff(snap_day, utc_day("last_t")), F.datediff(snap_day, utc_day("first_t"))
     elif date_basis == "epoch":
         last, first = F.unix_date(utc_day("last_t")), F.unix_date(utc_day("first_t"))
