@@ -9,10 +9,11 @@ shuffled; the benchmark travels to them in blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,6 +142,16 @@ def benchmark_blocks(benchmark: DataFrame, window: int) -> Iterator[BenchmarkBlo
         yield BenchmarkBlock(held, window)
 
 
+def search_for(block: Broadcast) -> Callable[[pd.Series, pd.DataFrame], pd.DataFrame]:
+    """The batch function that adds one block of the benchmark to what earlier ones found."""
+    def search(texts: pd.Series, before: pd.DataFrame) -> pd.DataFrame:
+        found = [x for shard in portions(texts, SHARD_CHARS) for x in annotate(shard, block.value)]
+        if before["hits"].notna().any():
+            found = [join_found(*x) for x in zip(found, before["hits"], before["items"])]
+        return pd.DataFrame(found, columns=["hits", "items", "n_words"])
+    return search
+
+
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
     """Add what each row's whole text shares with the benchmark, word for word.
 
@@ -154,15 +165,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     spark = docs.sparkSession
     docs = docs.withColumn("benchmark_found", F.lit(None).cast(FOUND))
     for block in benchmark_blocks(benchmark, window):
-        sent = spark.sparkContext.broadcast(block)
-
-        @F.pandas_udf(FOUND)
-        def search(texts: pd.Series, before: pd.DataFrame, sent=sent) -> pd.DataFrame:
-            found = [x for shard in portions(texts, SHARD_CHARS) for x in annotate(shard, sent.value)]
-            if before["hits"].notna().any():
-                found = [join_found(x, *y) for x, y in zip(found, zip(before["hits"], before["items"]))]
-            return pd.DataFrame(found, columns=["hits", "items", "n_words"])
-
+        search = F.pandas_udf(search_for(spark.sparkContext.broadcast(block)), FOUND)
         docs = docs.withColumn("benchmark_found", search(F.col(text), F.col("benchmark_found")))
     return docs
 

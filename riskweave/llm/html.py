@@ -113,6 +113,10 @@ def main_text(html: str | None) -> str:
     return "\n".join(line for line in lines[surge:dive + 1] if line)
 
 
+def text_column(pages: pd.Series) -> pd.Series:
+    return pd.Series([main_text(page) for page in pages], dtype=object)
+
+
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add the main text of each page as ``text`` and its code points as ``n_chars``.
 
@@ -120,7 +124,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
     Repeated rows give repeated results.  All other columns stay; those named
     like the added ones are replaced.
     """
-    texts = F.pandas_udf(lambda found: pd.Series([main_text(h) for h in found], dtype=object), "string")
+    texts = F.pandas_udf(text_column, "string")
     return pages.withColumn("text", texts(F.col(html))).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
