@@ -24,8 +24,8 @@ from riskweave.llm.common import portions, read_table, reliable
 
 CAPACITY = 4096
 END_OF_TEXT = 1
-#: A sequence with at most this many free places is final.
-NEARLY_FULL = 8
+#: A sequence with at most this share of its places free is final.
+NEARLY_FULL = 1 / 512
 #: Groups of underfull sequences that are merged into one at each level of the tree.
 FAN_IN = 16
 #: Underfull sequences that one task packs at most.
@@ -122,7 +122,7 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
         F.spark_partition_id().cast("bigint"), 32) + F.col("bin")).drop("bin"))
 
     filled = placed.groupBy("sequence_id").agg(F.sum("length").alias("size"))
-    underfull = reliable(filled.filter(F.col("size") < capacity - NEARLY_FULL))
+    underfull = reliable(filled.filter(F.col("size") < capacity * (1 - NEARLY_FULL)))
     moves = merge_underfull(underfull, placed.rdd.getNumPartitions(), capacity)
     return placed.join(moves, "sequence_id", "left").select(
         F.col("key").alias(key), "piece", "start", "length", "ids_crc32",
