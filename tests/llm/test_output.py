@@ -74,5 +74,7 @@ def test_packing_round_trip(spark, monkeypatch):
             assert offset == ends[-1]
             ends.append(offset + length)
         assert ends[-1] <= 128
-    assert len(sequences) <= total / 128 * 1.05 + 1
+    # Packed in one go by one task, the same pieces need hardly fewer sequences.
+    together = packing.best_fit(np.array([r.length for r in found]), 128)[0].max() + 1
+    assert total / 128 <= together <= len(sequences) <= 1.05 * together + 1
     assert packing.pack(docs.limit(0), packing.default_tokenizer()).count() == 0
