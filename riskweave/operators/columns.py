@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskweave.functions.timecols import parse_event_time, utc_day
 from riskweave.operators.preprocess import median_fills
 
 # Text columns whose name contains one of these words hold dates.
@@ -30,7 +31,7 @@ def fallback_label(df: DataFrame, label: str = "label") -> DataFrame:
         return df.withColumn(label, F.col("FraudResult").cast("int"))
     if "Amount" in df.columns:
         return df.withColumn(label, F.when(F.col("Amount").isNotNull(),
-                                           (F.col("Amount") < 0).cast("int")))
+                                           (F.col("Amount") < 0).cast("int")).otherwise(F.lit(0)))
     raise ValueError("no label, FraudResult or Amount column to derive a label from")
 
 
@@ -44,14 +45,16 @@ def to_epoch_days(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Replace date text columns by their UTC days since 1970-01-01, median-filled.
 
     Leading zeros of the text are stripped before parsing; text that does not
-    parse as a date or timestamp becomes NULL and is then filled with the
+    read as a date or an event time becomes NULL and is then filled with the
     column's median day.  Columns given as ``None`` are found by name.
     """
     cols = date_text_columns(df) if cols is None else cols
     if not cols:
         return df
-    days = {c: F.unix_date(F.to_date(F.try_to_timestamp(
-        F.regexp_replace(F.trim(F.col(c)), r"^0+(?=\d)", "")))).cast("double") for c in cols}
+    plain = {c: F.regexp_replace(F.trim(F.col(c)), r"^0+(?=\d)", "") for c in cols}
+    days = {c: F.unix_date(F.coalesce(utc_day(parse_event_time(x)), F.to_date(F.when(
+        x.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_timestamp(x, F.lit("yyyy-MM-dd")))))).cast("double")
+        for c, x in plain.items()}
     converted = df.withColumns(days)
     med = {r["column"]: r["median"] for r in median_fills(converted, cols).collect()}
     return converted.withColumns({c: F.coalesce(F.col(c), F.lit(med.get(c)).cast("double")) for c in cols})

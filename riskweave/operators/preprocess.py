@@ -100,13 +100,16 @@ class PaymentEncoder:
     @classmethod
     def fit(cls, rows: DataFrame, numeric=ENCODER_NUMERIC, categorical=ENCODER_CATEGORICAL):
         med = {r["column"]: r["median"] for r in median_fills(rows, numeric).collect()}
-        filled = rows.select(*[F.coalesce(F.col(c), F.lit(med[c])).alias(c) for c in numeric])
+        filled = rows.select(*[F.coalesce(F.col(c), F.lit(med.get(c))).cast("double").alias(c) for c in numeric])
         st = {r["column"]: (r["mu"], r["sigma"]) for r in population_stats(filled, numeric).collect()}
         modes = {r["column"]: r["mode"] for r in mode_fills(rows, categorical).collect()}
         levels = one_hot_levels(rows, categorical).orderBy("column", "position").collect()
         if len(levels) > 10000:
             raise ValueError("category vocabulary too large for one-hot columns")
         vocab = {c: [r["level"] for r in levels if r["column"] == c] for c in categorical}
+        # A column without values has no statistics, and its encoded values are null.
+        med, st = {c: med.get(c) for c in numeric}, {c: st.get(c, (None, None)) for c in numeric}
+        modes = {c: modes.get(c) for c in categorical}
         return cls(med, {c: st[c][0] for c in numeric}, {c: st[c][1] for c in numeric}, modes, vocab)
 
     def transform(self, rows: DataFrame, keep: list[str]) -> DataFrame:

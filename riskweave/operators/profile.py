@@ -207,7 +207,8 @@ def gaussian_density(df: DataFrame, column: str, points: int = 200) -> DataFrame
     hi = stats.select("hi").scalar()
     n = stats.select("n").scalar()
     s = stats.select("s").scalar()
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
+    # A column with one distinct value has no bandwidth, and so no density.
+    h = F.nullif(s * F.pow(n.cast("double"), F.lit(-0.2)), F.lit(0.0))
     step = (hi - lo) / F.lit(float(points - 1))
     distinct = v.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
     idx = F.sequence(F.lit(0), F.lit(points - 1))

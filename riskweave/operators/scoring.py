@@ -45,9 +45,8 @@ class Scorecard:
     @classmethod
     def from_table(cls, scorecard: DataFrame) -> "Scorecard":
         """Load the fixed-size scorecard table (one row per term) once per job."""
-        rows = scorecard.select("feature", "center", "scale", "weight").collect()
-        if len(rows) > 1000:
-            raise ValueError("scorecard table is not a scorecard: too many rows")
+        known = F.col("feature").isin("intercept", *MODEL_FEATURES)
+        rows = scorecard.where(known).select("feature", "center", "scale", "weight").collect()
         bias = None
         terms = {}
         for r in rows:
@@ -81,21 +80,18 @@ def scored(df: DataFrame, card: Scorecard, keep: list[str]) -> DataFrame:
               .withColumn("risk_category", risk_category("risk_probability")))
 
 
+def _complete(recs: DataFrame) -> dict[str, Column]:
+    """The 15 features of checked records, null for rejected ones; supplied optional values stay."""
+    number = lambda name: F.when(F.col("accepted"), F.col(name)).try_cast("double")
+    derived = derived_feature_columns(*[number(f) for f in (
+        "total_amount", "transaction_count", "days_since_last_transaction", "days_since_first_transaction")])
+    return {f: F.coalesce(number(f), derived[f]) if f in OPTIONAL_FEATURES else derived[f] for f in MODEL_FEATURES}
+
+
 def completed_application_features(applications: DataFrame) -> DataFrame:
     """Accepted records with all 15 features; supplied optional values are kept."""
     recs = checked_records(applications).where("accepted")
-    derived = derived_feature_columns(
-        F.col("total_amount").cast("double"), F.col("transaction_count").cast("double"),
-        F.col("days_since_last_transaction").cast("double"),
-        F.col("days_since_first_transaction").cast("double"))
-    cols = {}
-    for f in MODEL_FEATURES:
-        if f in OPTIONAL_FEATURES:
-            cols[f] = F.coalesce(F.col(f).cast("double"), derived[f])
-        else:
-            cols[f] = derived[f]
-    return recs.select("request_id", "item", "customer_id",
-                       *[cols[f].alias(f) for f in MODEL_FEATURES])
+    return recs.select("request_id", "item", "customer_id", *[c.alias(f) for f, c in _complete(recs).items()])
 
 
 def score_applications(applications: DataFrame, card: Scorecard) -> DataFrame:
@@ -104,28 +100,29 @@ def score_applications(applications: DataFrame, card: Scorecard) -> DataFrame:
         "request_id", "item", "customer_id", "is_high_risk", "risk_probability", "risk_category")
 
 
-def batch_summary(applications: DataFrame, card: Scorecard) -> DataFrame:
+def graded_records(applications: DataFrame, card: Scorecard) -> DataFrame:
+    """Every record, accepted or not, with its errors and score: each body is parsed once.
+
+    A request without records has one row with a null item.
+    """
+    recs = checked_records(applications, all_requests=True)
+    keep = ["request_id", "item", "endpoint", "body_ok", "body_error", "customer_id", "accepted", "errors"]
+    return scored(recs.select(*keep, *[c.alias(f) for f, c in _complete(recs).items()]), card, keep)
+
+
+def summarize_batches(graded: DataFrame) -> DataFrame:
     """Per batch request: records received, scored, rejected and found high risk."""
-    from riskweave.sources.requests import unpack_requests
-    batches = unpack_requests(applications.where(F.col("endpoint") == "predict_batch"))
-    recs = checked_records(applications.where(F.col("endpoint") == "predict_batch"))
-    high = score_applications(applications.where(F.col("endpoint") == "predict_batch"), card)
-    per_req = recs.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.count_if("accepted").alias("scored"))
-    per_high = high.groupBy("request_id").agg(F.count_if("is_high_risk").alias("high_risk_count"))
-    out = (batches.select("request_id", "body_ok")
-           .join(per_req, "request_id", "left")
-           .join(per_high, "request_id", "left"))
-    zero = F.lit(0).cast("bigint")
-    total = F.coalesce(F.col("total_customers"), zero)
-    scored_n = F.coalesce(F.col("scored"), zero)
-    return out.select(
-        "request_id", "body_ok",
-        total.alias("total_customers"),
-        scored_n.alias("scored"),
-        (total - scored_n).alias("rejected"),
-        F.coalesce(F.col("high_risk_count"), zero).alias("high_risk_count"))
+    received = F.col("item").isNotNull()
+    return graded.where(F.col("endpoint") == "predict_batch").groupBy("request_id").agg(
+        F.bool_and("body_ok").alias("body_ok"),
+        F.count("item").alias("total_customers"),
+        F.count_if(received & F.col("accepted")).alias("scored"),
+        F.count_if(received & ~F.col("accepted")).alias("rejected"),
+        F.count_if(received & F.col("accepted") & F.col("is_high_risk")).alias("high_risk_count"))
+
+
+def batch_summary(applications: DataFrame, card: Scorecard) -> DataFrame:
+    return summarize_batches(graded_records(applications.where(F.col("endpoint") == "predict_batch"), card))
 
 
 def profile_errors(prof: DataFrame) -> Column:

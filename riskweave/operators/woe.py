@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.timecols import parse_event_time, time_feature_columns
 from riskweave.operators.profile import approx_quantiles, exact_quantiles, long_values
+from riskweave.session import shared_dir
 from riskweave.sources.tables import nan_to_null
 
 NUMERIC_FEATURES = ["Amount", "Value", "transaction_hour", "transaction_dayofweek", "is_weekend",
@@ -239,5 +240,7 @@ def fit_woe(df: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
     for f in numeric:
         edges.setdefault(f, [])
     edges = {f: edges[f] for f in numeric}
-    table = woe_table(df, {f: e for f, e in edges.items()}, categorical)
+    # A few rows for each feature, which every encoded column looks up.
+    shared_dir(df.sparkSession)
+    table = woe_table(df, edges, categorical).checkpoint()
     return WoeModel(edges, categorical, table)

@@ -14,7 +14,7 @@ from riskweave.functions.bands import MODEL_FEATURES
 from riskweave.operators import features as ft
 from riskweave.operators import scoring as sc
 from riskweave.plans.sql_common import CUSTOMER_ACTIVITY, TRAINING_FEATURES
-from riskweave.session import job_dir
+from riskweave.session import job_dir, shared_dir
 from riskweave.sources import requests as rq
 from riskweave.sources.tables import (
     read_applications, read_assessments, read_scorecard, read_transactions)
@@ -55,9 +55,16 @@ def score_application_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     apps = read_applications(spark, data_dir)
     card = _card(spark, data_dir)
     out = out_dir or job_dir(spark, "score_application_batch", key=data_dir)
-    scored = sc.score_applications(apps, card)
-    rejects = rq.validated_applications(apps).where(~F.col("accepted"))
-    summary = sc.batch_summary(apps, card)
+    shared_dir(spark)
+    graded = sc.graded_records(apps, card).checkpoint()
+    scored = graded.where(F.col("item").isNotNull() & F.col("accepted")).select(
+        "request_id", "item", "customer_id", "is_high_risk", "risk_probability", "risk_category")
+    # A body that cannot be read is one reject; a well-formed one without records is none.
+    bad_body = ~F.col("body_ok")
+    rejects = graded.where(bad_body | (F.col("item").isNotNull() & ~F.col("accepted"))).select(
+        "request_id", F.when(bad_body, F.lit(-1)).otherwise(F.col("item")).alias("item"), "customer_id",
+        F.lit(False).alias("accepted"), F.when(bad_body, F.array("body_error")).otherwise(F.col("errors")).alias("errors"))
+    summary = sc.summarize_batches(graded)
     scored.write.mode("overwrite").parquet(f"{out}/scored")
     rejects.write.mode("overwrite").parquet(f"{out}/rejects")
     summary.write.mode("overwrite").parquet(f"{out}/summary")
@@ -205,3 +212,15 @@ feats AS ({_PROFILE_FEATURES}),
 s AS {_scored_features_sql('feats')}
 SELECT CustomerId, {_OFFER_COLUMNS}
 FROM s"""
+
+
+def portfolio_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit offered each month by risk category and in all: limits and expected loss."""
+    asm = read_assessments(spark, data_dir).dropDuplicates(["request_id"])
+    offers = sc.assess_profiles(asm, _card(spark, data_dir)).join(
+        asm.select("request_id", F.date_format("received_at", "yyyy-MM").alias("month")), "request_id")
+    sums = offers.select("month", F.explode(F.array("category", F.lit("All"))).alias("category"),
+                         "credit_limit", "expected_loss", "pd").groupBy("month", "category").agg(
+        F.count(F.lit(1)).alias("offers"), F.sum("credit_limit").alias("total_limit"),
+        F.sum("expected_loss").alias("total_expected_loss"), F.avg("pd").alias("mean_pd"))
+    return sums.withColumn("loss_rate", F.try_divide("total_expected_loss", "total_limit"))

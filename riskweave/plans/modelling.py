@@ -3,9 +3,9 @@
 ``train_and_select_model`` trains logistic regression, a random forest and
 gradient-boosted trees on the proxy label, compares them on a stratified
 held-out split and saves the best pipeline (scaler, feature order and
-classifier together).  The other jobs expose its pieces.  Fitted results are
-kept per session and input folder, so jobs that share a training run do not
-repeat it.
+classifier together).  The other jobs expose its pieces, and each does only the
+steps that it needs.  A step's result is kept for the session as long as the
+payments stay the same, so jobs that share a step do not repeat it.
 """
 
 from __future__ import annotations
@@ -17,20 +17,30 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.bands import MODEL_FEATURES
+from riskweave.functions.bands import MODEL_FEATURES, risk_category
 from riskweave.operators import features as ft
 from riskweave.operators import metrics as mt
 from riskweave.operators import sampling as sm
 from riskweave.operators import training as tr
+from riskweave.operators.columns import align_features
+from riskweave.operators.scoring import HIGH_RISK_THRESHOLD, completed_application_features
 from riskweave.plans import segmentation as seg
 from riskweave.session import job_dir, shared_dir
-from riskweave.sources.tables import read_transactions
+from riskweave.sources.tables import (
+    read_applications, read_feature_list, read_stage_table, read_transactions, write_feature_list)
 
-_RUNS: dict = {}
+_STEPS: dict = {}
 
 
-def _key(spark, data_dir):
-    return (spark.sparkContext.applicationId, data_dir)
+def _once(spark, data_dir, step: str, make):
+    """The result of a training step, made anew when the payments under ``data_dir`` have changed."""
+    txn = read_transactions(spark, data_dir)
+    rows = F.xxhash64(*txn.columns).cast("decimal(38,0)")
+    content = tuple(txn.agg(F.count(F.lit(1)), F.sum(rows)).first())
+    key = (spark.sparkContext.applicationId, data_dir, step)
+    if key not in _STEPS or _STEPS[key][0] != content:
+        _STEPS[key] = (content, make())
+    return _STEPS[key][1]
 
 
 def _fraud_customers(spark, data_dir) -> DataFrame:
@@ -73,47 +83,48 @@ def _modelling_rows(spark, data_dir) -> DataFrame:
     return rows.withColumn("weight", F.coalesce(w[F.col("label")], F.lit(1.0))).checkpoint()
 
 
+def _prepared(spark, data_dir) -> tuple[DataFrame, tr.Scaler]:
+    """The modelling rows, and the scaler fitted on those for training."""
+    def make():
+        rows = _modelling_rows(spark, data_dir)
+        return rows, tr.Scaler.fit(rows.where(F.col("split") == "train"))
+    return _once(spark, data_dir, "rows", make)
+
+
+def _model(spark, data_dir, name: str) -> PipelineModel:
+    rows, scaler = _prepared(spark, data_dir)
+    return _once(spark, data_dir, name, lambda: tr.fit_model(name, rows.where(F.col("split") == "train"), scaler))
+
+
 def _training(spark, data_dir) -> dict:
-    key = _key(spark, data_dir)
-    if key in _RUNS:
-        return _RUNS[key]
-    rows = _modelling_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    scaler = tr.Scaler.fit(train)
-    models, results, failures = {}, {}, {}
-    for name in tr.MODEL_ORDER:
-        try:
-            model = tr.fit_model(name, train, scaler)
-        except Exception as exc:  # a model that fails to train is skipped and reported
-            failures[name] = repr(exc)
-            continue
-        scored = tr.class1_probability(model, test, ["CustomerId", "label"])
-        models[name] = model
-        results[name] = tr.evaluate(scored)
-    best = None
-    for name in tr.MODEL_ORDER:
-        if name in results and (best is None or (results[name]["roc_auc"] or 0) > (results[best]["roc_auc"] or 0)):
-            best = name
-    run = {"rows": rows, "scaler": scaler, "models": models, "results": results,
-           "best": best, "failures": failures}
-    _RUNS[key] = run
-    return run
+    """All three models with their test metrics, the best one, and why any failed."""
+    def make():
+        rows, scaler = _prepared(spark, data_dir)
+        test = rows.where(F.col("split") == "test")
+        models, results, failures = {}, {}, {}
+        for name in tr.MODEL_ORDER:
+            try:
+                models[name] = _model(spark, data_dir, name)
+            except Exception as exc:  # the others still compete; the run log says why
+                failures[name] = repr(exc)
+                continue
+            results[name] = tr.evaluate(tr.class1_probability(models[name], test, ["CustomerId", "label"]))
+        best = max(results, key=lambda name: results[name]["roc_auc"] or 0, default=None)
+        return {"rows": rows, "scaler": scaler, "models": models, "results": results,
+                "best": best, "failures": failures}
+    return _once(spark, data_dir, "run", make)
 
 
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """15 standardised features per customer (scaler fitted on training rows), split and proxy label."""
-    run = _training(spark, data_dir)
-    stages = run["scaler"].stages()
-    z = stages[0].transform(run["rows"])
-    return z.select("CustomerId", "split", "label",
-                    F.array(*[F.col(c) for c in tr.Z_COLUMNS]).alias("features"))
+    rows, scaler = _prepared(spark, data_dir)
+    return scaler.stages()[0].transform(rows).select(
+        "CustomerId", "split", "label", F.array(*[F.col(c) for c in tr.Z_COLUMNS]).alias("features"))
 
 
 def _test_probabilities(spark, data_dir, name) -> DataFrame:
-    run = _training(spark, data_dir)
-    test = run["rows"].where(F.col("split") == "test")
-    return tr.class1_probability(run["models"][name], test, ["CustomerId", "label"])
+    test = _prepared(spark, data_dir)[0].where(F.col("split") == "test")
+    return tr.class1_probability(_model(spark, data_dir, name), test, ["CustomerId", "label"])
 
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,13 +139,11 @@ def fit_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of the 15 features for each tree model, ranked."""
-    run = _training(spark, data_dir)
     rows = []
     for name in ("random_forest", "gradient_boosting"):
-        if name in run["models"]:
-            imp = tr.importances(run["models"][name], name)
-            ranked = sorted(imp, key=lambda r: (-r[2], r[1]))
-            rows += [(m, f, v, i + 1) for i, (m, f, v) in enumerate(ranked)]
+        imp = tr.importances(_model(spark, data_dir, name), name)
+        ranked = sorted(imp, key=lambda r: (-r[2], r[1]))
+        rows += [(m, f, v, i + 1) for i, (m, f, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
@@ -174,7 +183,9 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
               "roc_auc double, n_features int, is_best boolean")
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     if run["best"]:
-        run["models"][run["best"]].write().overwrite().save(f"{out}/best_model")
+        best = run["models"][run["best"]]
+        best.write().overwrite().save(f"{out}/best_model")
+        write_feature_list(spark, tr.feature_order(best), f"{out}/feature_list")
     imps = [r for name in run["models"] for r in tr.importances(run["models"][name], name)]
     if imps:
         spark.createDataFrame(imps, "model string, feature string, importance double") \
@@ -184,10 +195,38 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
         scored = tr.class1_probability(model, test, ["CustomerId", "label"]) \
                    .withColumn("pred", (F.col("p") > F.lit(tr.PREDICTION_THRESHOLD)).cast("int"))
         mt.confusion_matrix(scored, "label", "pred").write.mode("overwrite").parquet(f"{out}/confusion/{name}")
-    _append_run_log(spark, run, f"{out}/run_log")
+    _append_run_log(spark, run, _run_log(spark, data_dir))
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs of the selected model in their order, read back from beside the saved model."""
+    out = job_dir(spark, "model_feature_list", key=data_dir)
+    train_and_select_model(spark, data_dir, out)
+    return read_stage_table(spark, f"{out}/feature_list")
+
+
+def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every accepted application with the selected model as it was saved.
+
+    Inputs are matched by name to the feature list beside the model; a listed
+    feature that an application lacks counts as 0.
+    """
+    out = job_dir(spark, "score_with_trained_model", key=data_dir)
+    train_and_select_model(spark, data_dir, out)
+    model, names = PipelineModel.load(f"{out}/best_model"), read_feature_list(spark, f"{out}/feature_list")
+    key = ["request_id", "item", "customer_id"]
+    inputs = align_features(completed_application_features(read_applications(spark, data_dir)), names, key)
+    scored = tr.class1_probability(model, inputs.fillna(0.0, names), key)
+    return scored.select(*key, (F.col("p") >= F.lit(HIGH_RISK_THRESHOLD)).alias("is_high_risk"),
+                         F.col("p").alias("risk_probability"), risk_category("p").alias("risk_category"))
+
+
+def _run_log(spark, data_dir) -> str:
+    """The one log of all training runs on these payments, also in later sessions."""
+    return job_dir(spark, "training_runs", key=data_dir) + "/run_log"
+
+
 def _append_run_log(spark, run, path) -> str:
     run_id = uuid.uuid4().hex
     rows = []
@@ -200,6 +239,7 @@ def _append_run_log(spark, run, path) -> str:
         for k in ("accuracy", "precision", "recall", "f1", "roc_auc"):
             rows.append((run_id, name, k, str(m[k])))
         rows.append((run_id, name, "n_features", str(len(MODEL_FEATURES))))
+    rows += [(run_id, name, "failure", reason) for name, reason in run["failures"].items()]
     rows.append((run_id, "all", "best_model", str(run["best"])))
     spark.createDataFrame(rows, "run_id string, model string, key string, value string") \
          .write.mode("append").parquet(path)
@@ -208,7 +248,7 @@ def _append_run_log(spark, run, path) -> str:
 
 def log_training_runs(spark: SparkSession, data_dir: str, log_dir: str | None = None) -> DataFrame:
     """Append this training run's parameters and metrics to the run log and return the log."""
-    path = log_dir or (job_dir(spark, "training_runs", key=data_dir) + "/run_log")
+    path = log_dir or _run_log(spark, data_dir)
     _append_run_log(spark, _training(spark, data_dir), path)
     return spark.read.parquet(path)
 

@@ -101,9 +101,9 @@ def build_proxy_target(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def proxy_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(CustomerId, is_high_risk), materialised in the shared folder."""
-    seg = build_proxy_target(spark, data_dir)
-    return seg.select("CustomerId", "is_high_risk")
+    """(CustomerId, is_high_risk) for other jobs, which leave the tables of ``build_proxy_target`` alone."""
+    shared_dir(spark)
+    return _segments(spark, data_dir).select("CustomerId", "is_high_risk").checkpoint()
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def build_customer_features(spark: SparkSession, data_dir: str, out_dir: str | N
 def build_modeling_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customer features left-joined to the proxy label (0 when absent); writes the modelling table."""
     out = out_dir or job_dir(spark, "build_modeling_dataset", key=data_dir)
-    feats = build_customer_features(spark, data_dir)
+    feats = customer_features(spark, data_dir)
     target = proxy_target(spark, data_dir)
     model_table = (feats.join(target, "CustomerId", "left")
                         .withColumn("is_high_risk", F.coalesce(F.col("is_high_risk"), F.lit(0)).cast("int")))

@@ -1,15 +1,14 @@
 """Session settings and shared output folders.
 
 Every job in this package works in UTC: event times are instants, and calendar
-days, hours and weekdays are taken in UTC.  Jobs that persist intermediate
-tables write them under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so a lost executor never loses a stage result.
+days, hours and weekdays are taken in UTC.  Lineage is cut in the
+cluster's shared checkpoint folder (``spark.checkpoint.dir``), so a lost executor
+never loses a stage result; tables that jobs leave for others have a stable home.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,40 +38,39 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for job outputs and lineage cuts.
+    """The shared folder for lineage cuts, the cluster's ``spark.checkpoint.dir``.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Where the session has none
-    (a local run), a folder under the session warehouse is taken and set as the
-    checkpoint folder, so later ``checkpoint()`` calls work too.
+    Only a local session may do without the setting; it uses a folder under its
+    warehouse.  On a cluster, such a folder would differ from machine to machine.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    base = sc_dir or conf_dir
+    set_dir = spark.sparkContext.getCheckpointDir()
+    base = set_dir or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = warehouse.rstrip("/") + "/_riskweave_checkpoints"
-    if not sc_dir:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_riskweave_checkpoints"
+    if not set_dir:
         spark.sparkContext.setCheckpointDir(base)
     return base
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder for tables that outlast a session: ``spark.riskweave.output.dir``.
+
+    Without that setting it lies under ``spark.checkpoint.dir`` or else under the
+    warehouse.  It does not depend on the session, so later ones find the tables.
+    """
+    return (spark.conf.get("spark.riskweave.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
-    """An output folder for a job under the shared folder.
+    """An output folder for a job.
 
     With a key (for example the input folder) the same job and input always map
-    to the same folder, so a rerun overwrites its earlier output; without one a
-    fresh folder is taken.
+    to the same folder, also in later sessions, so a rerun overwrites its earlier
+    output; without one a fresh folder is taken.
     """
-    root = shared_dir(spark).rstrip("/")
     tag = (hashlib.sha1(key.encode()).hexdigest()[:12] if key is not None
            else uuid.uuid4().hex[:12])
-    return f"{root}/outputs/{job}/{tag}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to plain Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+    return f"{output_root(spark)}/outputs/{job}/{tag}"

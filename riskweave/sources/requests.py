@@ -27,9 +27,11 @@ OPTIONAL_FEATURES = [f for f in MODEL_FEATURES
 OPTIONAL_NUMBERS = [f for f in OPTIONAL_FEATURES if f not in OPTIONAL_INTEGERS]
 
 # Text that holds a decimal number: sign, digits, optional fraction and exponent, no spaces.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Text that holds an integer: sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A number outside of strings, after whatever lies between it and the number before.
+NUMBER_IN_JSON = r'\G((?:[^"\d-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?\d[\d.eE+-]*+)'
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -42,13 +44,22 @@ def _is_number(kind: Column) -> Column:
     return kind.isin(*NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
+def _numbers_as_text(body: Column) -> Column:
+    """The body with every number quoted, so that JSON functions keep its digits as written."""
+    return F.regexp_replace(body, NUMBER_IN_JSON, '$1"$2"')
+
+
 def unpack_requests(applications: DataFrame) -> DataFrame:
     """One row per request with its parsed body and shape check.
 
     Columns: request_id, endpoint, body_ok, body_error, records (array of
-    record JSON texts, in list order; one element for ``predict``).
+    records in list order, each as received and with its numbers as text; one
+    element for ``predict``).
     """
-    v = F.try_parse_json("payload")
+    # Alone in a list, the body must be its only element: nothing may follow a valid value.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(listed, "$[0]", "variant"))
     kind = _kind(v)
     is_object = kind.startswith("OBJECT")
     customers_kind = _kind(F.try_variant_get(v, "$.customers", "variant"))
@@ -56,9 +67,11 @@ def unpack_requests(applications: DataFrame) -> DataFrame:
     shape_ok = F.when(is_batch, is_object & customers_kind.startswith("ARRAY")).otherwise(is_object)
     body_error = (F.when(v.isNull(), F.lit("body:invalid_json"))
                   .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("body:shape")))
-    batch_items = F.from_json("payload", "struct<customers: array<string>>")["customers"]
-    records = F.when(body_error.isNull(),
-                     F.when(is_batch, batch_items).otherwise(F.array(F.col("payload"))))
+    as_text = _numbers_as_text(F.col("payload"))
+    items = lambda body: F.when(is_batch, F.from_json(body, "struct<customers: array<string>>")["customers"]).otherwise(
+        F.array(body))
+    records = F.when(body_error.isNull(), F.arrays_zip(items(F.col("payload")).alias("record"),
+                                                       items(as_text).alias("texts")))
     return applications.select(
         "request_id", "endpoint",
         body_error.isNull().alias("body_ok"),
@@ -67,18 +80,22 @@ def unpack_requests(applications: DataFrame) -> DataFrame:
     )
 
 
-def application_records(applications: DataFrame) -> DataFrame:
-    """One row per record of a well-formed body: request_id, item, endpoint, record text."""
-    req = unpack_requests(applications).where("body_ok")
-    return req.select("request_id", "endpoint",
-                      F.posexplode("records").alias("item", "record")) \
-              .withColumn("item", F.col("item").cast("int"))
+def application_records(applications: DataFrame, all_requests: bool = False) -> DataFrame:
+    """One row per record of a well-formed body: request_id, item, endpoint, record, texts.
+
+    With ``all_requests``, a request without records has one row with a null item.
+    """
+    req = unpack_requests(applications)
+    each = F.posexplode_outer if all_requests else F.posexplode
+    return (req if all_requests else req.where("body_ok")).select(
+        "request_id", "endpoint", "body_ok", "body_error", each("records").alias("item", "r")).select(
+        "request_id", "endpoint", "body_ok", "body_error", F.col("item").cast("int").alias("item"),
+        F.col("r.record").alias("record"), F.from_json(F.col("r.texts"), "map<string,string>").alias("texts"))
 
 
-def _field_checks(record: Column):
+def _field_checks(record: Column, texts: Column):
     """Per field: (text as received, error or NULL) for every known field."""
     v = F.try_parse_json(record)
-    texts = F.from_json(record, "map<string,string>")
     out = {}
 
     def member(name):
@@ -114,19 +131,19 @@ def _field_checks(record: Column):
         out[name] = (texts[name], F.when(~missing(name), number_error(name)))
     for name in OPTIONAL_INTEGERS:
         out[name] = (texts[name], F.when(~missing(name), integer_error(name)))
-    return out, texts, cid_kind
+    return out, cid_kind
 
 
-def checked_records(applications: DataFrame) -> DataFrame:
+def checked_records(applications: DataFrame, all_requests: bool = False) -> DataFrame:
     """Every record with field texts, the CustomerId (when a string), errors and acceptance."""
-    recs = application_records(applications)
-    checks, texts, cid_kind = _field_checks(F.col("record"))
+    recs = application_records(applications, all_requests)
+    checks, cid_kind = _field_checks(F.col("record"), F.col("texts"))
     errors = F.array_sort(F.array_compact(F.array(*[err for _, err in checks.values()])))
     return recs.select(
-        "request_id", "item", "endpoint",
+        "request_id", "item", "endpoint", "body_ok", "body_error",
         F.when(cid_kind == "STRING", checks["CustomerId"][0]).alias("customer_id"),
         *[checks[name][0].alias(name) for name in checks],
-        F.coalesce(F.size(texts), F.lit(0)).cast("int").alias("n_fields"),
+        F.coalesce(F.size("texts"), F.lit(0)).cast("int").alias("n_fields"),
         errors.alias("errors"),
     ).withColumn("accepted", F.size("errors") == 0)
 
@@ -134,7 +151,7 @@ def checked_records(applications: DataFrame) -> DataFrame:
 def parsed_application_requests(applications: DataFrame) -> DataFrame:
     """One row per record with the required fields as received."""
     recs = application_records(applications)
-    texts = F.from_json(F.col("record"), "map<string,string>")
+    texts = F.col("texts")
     return recs.select(
         "request_id", "item", "endpoint",
         *[texts[name].alias(name) for name in REQUIRED_FIELDS],

@@ -127,3 +127,18 @@ def write_feature_list(spark: SparkSession, names: list[str], path: str) -> Data
 def read_feature_list(spark: SparkSession, path: str) -> list[str]:
     """The features of a list written by ``write_feature_list``, in order."""
     return [r["feature"] for r in read_stage_table(spark, path).orderBy("position").collect()]
+
+
+def read_payments_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Payments delivered as CSV files with a header, in the types of the payments table.
+
+    Columns are matched by their header names.  Empty text and NaN become null;
+    all other text stays as it is, white space and line breaks included.
+    """
+    use_utc(spark)
+    text = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    require_columns(text, TRANSACTIONS_SCHEMA.names)
+    typed = {f.name: F.nullif(F.col(f.name), F.lit("")).cast(f.dataType) for f in TRANSACTIONS_SCHEMA}
+    return text.select(*[c.alias(name) for name, c in typed.items()]).withColumns(
+        {name: nan_to_null(name) for name in ("Amount", "Value")})

@@ -119,3 +119,47 @@ def test_offer_examples(spark):
     assert [(g.c, g.l) for g in got] == [("Medium", 750000.0), ("Low", 2250000.0), ("High", 125000.0)]
     assert [round(g.r, 6) for g in got] == [13.95, 11.4, 21.6]
     assert [round(g.e, 6) for g in got] == [131250.0, 225000.0, 50000.0]
+
+
+def _requests(spark, bodies):
+    rows = [(i, "predict_batch" if '"customers"' in body else "predict", body) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, "request_id bigint, endpoint string, payload string")
+
+
+RECORD = ('{"CustomerId": "C 1-2", "total_amount": 12345678.90, "transaction_count": 5.0, '
+          '"days_since_last_transaction": 0.10, "days_since_first_transaction": "1e2", "note": "9 \\" 8"}')
+
+
+def test_numbers_keep_their_text(spark):
+    from riskweave.sources.requests import parsed_application_requests
+    frame = _requests(spark, [RECORD, f'{{"customers": [{RECORD}, {RECORD}]}}'])
+    found = parsed_application_requests(frame).collect()
+    assert len(found) == 3
+    for r in found:
+        assert (r.CustomerId, r.total_amount, r.transaction_count, r.days_since_last_transaction,
+                r.days_since_first_transaction, r.n_fields) == ("C 1-2", "12345678.90", "5.0", "0.10", "1e2", 6)
+
+
+def test_nothing_may_follow_a_body_or_a_number(spark):
+    from riskweave.sources.requests import validated_applications
+    bad = [RECORD + " x", RECORD + RECORD, RECORD + "," + RECORD, "", '{"a": 1']
+    frame = _requests(spark, [RECORD, *bad, RECORD.replace('"1e2"', '"5\\n"')])
+    found = {r.request_id: (r["item"], r.accepted, r.errors) for r in validated_applications(frame).collect()}
+    assert found[0] == (0, True, [])
+    assert all(found[i] == (-1, False, ["body:invalid_json"]) for i in range(1, 6))
+    assert found[6] == (0, False, ["days_since_first_transaction:type"])
+
+
+def test_one_pass_summary_agrees_with_single_scores(spark):
+    import math
+
+    from riskweave.functions.bands import MODEL_FEATURES
+    from riskweave.operators import scoring
+    card = scoring.Scorecard(-1.0, {f: (1.0, 2.0, 0.5 if f == "transaction_count" else 0.0) for f in MODEL_FEATURES})
+    batch = f'{{"customers": [{RECORD}, {RECORD.replace("5.0", "1")}, {{}}]}}'
+    frame = _requests(spark, [RECORD, batch, '{"customers": []}', '{"customers": 1}'])
+    scores = {(r.request_id, r["item"]): r.risk_probability for r in scoring.score_applications(frame, card).collect()}
+    assert {k: round(p, 9) for k, p in scores.items()} == {
+        (0, 0): 0.5, (1, 0): 0.5, (1, 1): round(1 / (1 + math.exp(1)), 9)}
+    found = {r.request_id: tuple(r)[1:] for r in scoring.batch_summary(frame, card).collect()}
+    assert found == {1: (True, 3, 2, 1, 1), 2: (True, 0, 0, 0, 0), 3: (False, 0, 0, 0, 0)}

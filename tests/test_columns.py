@@ -14,7 +14,7 @@ def test_fallback_label_order(spark):
     fraud = spark.createDataFrame([(1, -5.0)], "FraudResult int, Amount double")
     assert co.fallback_label(fraud).first().label == 1
     amounts = spark.createDataFrame([(-5.0,), (3.0,), (None,)], "Amount double")
-    assert [r.label for r in co.fallback_label(amounts).collect()] == [1, 0, None]
+    assert [r.label for r in co.fallback_label(amounts).collect()] == [1, 0, 0]
     with pytest.raises(ValueError):
         co.fallback_label(spark.createDataFrame([(1,)], "x int"))
 
