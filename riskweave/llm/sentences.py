@@ -81,20 +81,23 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     spans_of = F.pandas_udf(span_columns, "struct<hashes:array<bigint>,lengths:array<int>>")
     without = F.pandas_udf(cut_column, "string")
-    docs = docs.withColumn("__key", F.struct(F.col(key).alias("k"), F.xxhash64(text).alias("h")))
-    spans = reliable(docs.select("__key", spans_of(text).alias("s")).select("__key", "s.*"))
-    single = spans.select("__key", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "span")).select(
-        F.col("span.hashes").alias("hash"), "__key", "at", F.col("span.lengths").alias("length"))
-    place = F.struct("__key", "at")
-    first = single.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    repeated = single.join(first.filter(F.col("first") != F.col("last")), "hash").filter(place != F.col("first"))
+    docs = docs.withColumn("__text_hash", F.xxhash64(text))
+    own = [F.col(key).alias("__key"), "__text_hash"]
+    spans = reliable(docs.select(*own, spans_of(text).alias("s")).select("__key", "__text_hash", "s.*"))
+    single = spans.select("__key", "__text_hash", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "span"))
+    single = single.select(F.col("span.hashes").alias("hash"), "__key", "__text_hash", "at",
+                           F.col("span.lengths").alias("length"))
+    place = F.struct("__key", "__text_hash", "at")
+    first = single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = single.join(first.filter(F.col("n") > 1).drop("n"), "hash").filter(place != F.col("first"))
     # A document's own spans are few against its text, so they may meet in one row.
-    cuts = repeated.groupBy("__key").agg(F.collect_set(F.struct("at", "length")).alias("__cuts"))
-    found = docs.join(cuts.hint("shuffle_hash"), docs["__key"].eqNullSafe(cuts["__key"]), "left")
+    cuts = repeated.groupBy("__key", "__text_hash").agg(F.collect_set(F.struct("at", "length")).alias("__cuts"))
+    same = docs[key].eqNullSafe(cuts["__key"]) & docs["__text_hash"].eqNullSafe(cuts["__text_hash"])
+    found = docs.join(cuts.hint("shuffle_hash"), same, "left")
     return found.withColumns({
         text: without(F.col(text), F.col("__cuts.at"), F.col("__cuts.length")),
         "n_removed": F.coalesce(F.size("__cuts"), F.lit(0)).cast("bigint"),
-    }).drop("__key", "__cuts")
+    }).drop("__key", "__text_hash", "__cuts")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
