@@ -92,12 +92,13 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     repeated = single.join(first.filter(F.col("n") > 1).drop("n"), "hash").filter(place != F.col("first"))
     # A document's own spans are few against its text, so they may meet in one row.
     cuts = repeated.groupBy("__key", "__text_hash").agg(F.collect_set(F.struct("at", "length")).alias("__cuts"))
-    same = docs[key].eqNullSafe(cuts["__key"]) & docs["__text_hash"].eqNullSafe(cuts["__text_hash"])
+    cuts = cuts.withColumnsRenamed({"__key": "__cut_key", "__text_hash": "__cut_hash"})
+    same = F.col(key).eqNullSafe(F.col("__cut_key")) & (F.col("__text_hash") == F.col("__cut_hash"))
     found = docs.join(cuts.hint("shuffle_hash"), same, "left")
     return found.withColumns({
         text: without(F.col(text), F.col("__cuts.at"), F.col("__cuts.length")),
         "n_removed": F.coalesce(F.size("__cuts"), F.lit(0)).cast("bigint"),
-    }).drop("__key", "__text_hash", "__cuts")
+    }).drop("__text_hash", "__cut_key", "__cut_hash", "__cuts")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
