@@ -10,9 +10,6 @@ work is done by DataFrame expressions; only hashes of lines are shuffled.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +28,7 @@ BROADCAST_LEAVES = 100_000
 def masked(line: Column) -> Column:
     """The line without outer blanks, and with ``*`` for each token that has a digit or an @."""
     line = F.btrim(line, F.lit(BLANKS))
-    varies = reduce(or_, [F.contains(line, F.lit(c)) for c in "0123456789@"])
-    return F.when(varies, F.regexp_replace(line, r"[^\s]*[0-9@][^\s]*", "*")).otherwise(line)
+    return F.when(F.rlike(line, F.lit("[0-9@]")), F.regexp_replace(line, r"[^\s]*[0-9@][^\s]*", "*")).otherwise(line)
 
 
 def leaf(line: Column) -> Column:
@@ -51,7 +47,7 @@ def leaf_templates(docs: DataFrame, text: str, counted: DataFrame) -> DataFrame:
     """Hashes of the lines that recur only as variants of one template."""
     leaves = counted.groupBy("leaf").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
     leaves = reliable(leaves.filter((F.col("n") >= MIN_DOCUMENTS) & (F.col("kinds") > 1)).select("leaf"))
-    lines = docs.select(F.explode(F.array_distinct(F.transform(F.split(text, "\n"), masked))).alias("masked"))
+    lines = docs.select(F.explode(F.transform(F.split(text, "\n"), masked)).alias("masked"))
     lines = lines.filter(F.col("masked") != "").withColumn("leaf", leaf(F.col("masked")))
     lines = lines.join(broadcast_up_to(leaves, BROADCAST_LEAVES), "leaf", "left_semi").distinct()
     lines = reliable(lines.withColumn("line", F.xxhash64("masked")).join(counted.select("line", "n"), "line"))

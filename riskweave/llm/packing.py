@@ -14,6 +14,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ FAN_IN = 16
 #: Underfull sequences that one task packs at most.
 GROUP_ROWS = 500_000
 #: Distinct words whose ids a task remembers.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 700_000
 #: Characters of text that are tokenised at once.
 PORTION_CHARS = 2_000_000
 
@@ -48,15 +49,28 @@ class WordTokenizer:
     def ids(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         for some in portions(texts, PORTION_CHARS):
-            split = [(text or "").encode("utf-8", "replace").split() for text in some]
-            new = list({word for found in split for word in found if word not in self.known})
-            codes = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(new, codes))
+            # The tokenizer ignores case.
+            split = [(text or "").encode("utf-8", "replace").lower().split() for text in some]
+            self.learn({word for found in split for word in found if word not in self.known})
             for found in split:
                 yield b"".join(map(self.known.__getitem__, found))
             if len(self.known) > CACHED_WORDS:
                 self.known = {}
 
+    def learn(self, new: set[bytes]) -> None:
+        """Remember the ids of new words; a full stop or comma after a letter is a token of its own."""
+        ended = {word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
+        plain = list({b".", b",", *(new - ended), *(word[:-1] for word in ended)} - self.known.keys())
+        codes = self.tokenizer.encode_batch_fast([w.decode() for w in plain], add_special_tokens=False)
+        self.known.update((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(plain, codes))
+        self.known.update((word, self.known[word[:-1]] + self.known[word[-1:]]) for word in ended)
+
+
+@lru_cache(1)
+def tokenizer_at(path: str) -> WordTokenizer:
+    """The tokenizer of this process, which keeps the words it knows from one task to the next."""
+    return WordTokenizer(path)
+
 
 def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset of every item, packed longest first into the fullest bin with room."""
@@ -103,7 +117,7 @@ def pack(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str =
     kind = docs.schema[key].dataType.simpleString()
 
     def first_level(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, keys, pieces = WordTokenizer(tokenizer_path), [], []
+        tokenizer, keys, pieces = tokenizer_at(tokenizer_path), [], []
         for frame in batches:
             for name, tokens in zip(frame["key"], tokenizer.ids(frame["text"])):
                 for piece in cut_pieces(tokens + end, capacity):
