@@ -27,6 +27,9 @@ from riskweave.operators.profile import exact_quantiles, long_values
 MODEL_ORDER = ["logistic_regression", "random_forest", "gradient_boosting"]
 Z_COLUMNS = [f"z_{f}" for f in MODEL_FEATURES]
 PREDICTION_THRESHOLD = 0.5
+#: Training rows that a forest is fitted on, about; of more rows, a seeded share is taken.
+#: This bounds the forest, whose deep trees would otherwise grow with the table.
+FOREST_ROWS = 200_000
 
 MODEL_SETTINGS = {
     "logistic_regression": {"penalty": "l2", "C": 1.0, "max_iter": 1000, "class_weight": "balanced"},
@@ -39,6 +42,7 @@ MODEL_SETTINGS = {
 @dataclass
 class Scaler:
     """Training-row medians (fills), means and population deviations per feature."""
+    features: list[str]
     medians: dict
     mus: dict
     sigmas: dict
@@ -50,11 +54,11 @@ class Scaler:
         filled = train.select(*[F.coalesce(F.col(f), F.lit(med.get(f))).alias(f) for f in features])
         row = filled.agg(*[F.avg(f).alias(f"m_{f}") for f in features],
                          *[F.stddev_pop(f).alias(f"s_{f}") for f in features]).first()
-        return cls(med, {f: row[f"m_{f}"] for f in features}, {f: row[f"s_{f}"] for f in features})
+        return cls(list(features), med, {f: row[f"m_{f}"] for f in features}, {f: row[f"s_{f}"] for f in features})
 
     def statement(self) -> str:
         parts = []
-        for f in MODEL_FEATURES:
+        for f in self.features:
             med, mu, sigma = self.medians.get(f), self.mus[f], self.sigmas[f]
             x = f"coalesce(CAST({f} AS DOUBLE), CAST({med!r} AS DOUBLE))" if med is not None else f"CAST({f} AS DOUBLE)"
             if not sigma:
@@ -66,15 +70,8 @@ class Scaler:
 
     def stages(self):
         return [SQLTransformer(statement=self.statement()),
-                VectorAssembler(inputCols=Z_COLUMNS, outputCol="features_vec", handleInvalid="keep")]
-
-
-def with_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Balanced class weights n / (classes * n_class), from the rows given."""
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n, k = sum(counts.values()), len(counts)
-    w = F.create_map(*[x for c, m in counts.items() for x in (F.lit(c), F.lit(n / (k * m)))])
-    return df.withColumn("weight", w[F.col(label)])
+                VectorAssembler(inputCols=[f"z_{f}" for f in self.features], outputCol="features_vec",
+                                handleInvalid="keep")]
 
 
 def classifier(name: str, n_weighted: float):
@@ -94,8 +91,11 @@ def classifier(name: str, n_weighted: float):
     raise ValueError(name)
 
 
-def fit_model(name: str, train: DataFrame, scaler: Scaler) -> PipelineModel:
+def fit_model(name: str, train: DataFrame, scaler: Scaler, key: str = "CustomerId") -> PipelineModel:
     """Fit scaler stages plus one classifier on the (weighted) training rows."""
+    if name == "random_forest":
+        share = FOREST_ROWS / max(train.count(), 1)
+        train = train.where(F.pmod(F.xxhash64(F.lit("forest"), key), F.lit(1_000_000)) < share * 1_000_000)
     n_weighted = train.agg(F.sum("weight")).first()[0] if "weight" in train.columns else 1.0
     return Pipeline(stages=scaler.stages() + [classifier(name, float(n_weighted))]).fit(train)
 
