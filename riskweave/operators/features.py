@@ -18,8 +18,14 @@ from riskweave.functions.bands import (
     band_code, band_name, derived_feature_columns)
 from riskweave.functions.timecols import (
     parse_event_time, time_feature_columns, utc_day, whole_days_between)
+from riskweave.operators.columns import fallback_label
 from riskweave.sources.tables import nan_to_null, require_columns
 
+#: The model features that need no event times, in model order.
+UNDATED_FEATURES = [
+    "total_amount", "avg_amount", "log_total_amount", "transaction_count", "log_transaction_count", "avg_txn_size",
+    "amount_category_code", "tx_count_category_code"]
+
 
 def with_event_time(txn: DataFrame) -> DataFrame:
     """Add ``event_time`` (UTC instant or NULL) and ``is_valid``."""
@@ -112,6 +118,17 @@ def customer_features(txn: DataFrame) -> DataFrame:
     )
 
 
+def undated_features(txn: DataFrame) -> DataFrame:
+    """Per customer the model features that need no event times, and whether any payment has label 1."""
+    rows = fallback_label(txn, "is_high_risk").select(
+        "CustomerId", nan_to_null("Amount").alias("Amount"), F.col("is_high_risk").alias("label"))
+    totals = rows.groupBy("CustomerId").agg(
+        F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("T"), F.count("Amount").alias("N"),
+        F.coalesce(F.max((F.col("label") == 1).cast("int")), F.lit(0)).alias("label"))
+    features = derived_feature_columns("T", "N", F.lit(None), F.lit(None))
+    return totals.select("CustomerId", *[features[f].alias(f) for f in UNDATED_FEATURES], "label")
+
+
 def behaviour_profile(txn: DataFrame) -> DataFrame:
     """The five behaviour-profile inputs per customer, computed from payments."""
     valid = valid_payments(txn)

@@ -94,6 +94,12 @@ def completed_application_features(applications: DataFrame) -> DataFrame:
     return recs.select("request_id", "item", "customer_id", *[c.alias(f) for f, c in _complete(recs).items()])
 
 
+def application_features(applications: DataFrame) -> DataFrame:
+    """Every record with all 15 features, null unless ``accepted``."""
+    recs = checked_records(applications)
+    return recs.select("request_id", "item", "accepted", *[c.alias(f) for f, c in _complete(recs).items()])
+
+
 def score_applications(applications: DataFrame, card: Scorecard) -> DataFrame:
     feats = completed_application_features(applications)
     return scored(feats, card, ["request_id", "item", "customer_id"]).select(

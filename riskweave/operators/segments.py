@@ -81,8 +81,9 @@ def segment_customers(clean: DataFrame, k: int = 3, seeds=range(42, 52)) -> Data
     ``clean`` should be a persisted or checkpointed table: it is scanned once per seed.
     """
     points = cluster_features(clean)
-    # A fixed partitioning and order make k-means initialisation independent of the input layout.
-    points = points.repartition(16, "CustomerId").sortWithinPartitions("CustomerId").checkpoint()
+    # Partitioned by key and sorted, the starts do not depend on the input's layout.
+    parts = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.repartition(parts, "CustomerId").sortWithinPartitions("CustomerId").checkpoint()
     model, vec = fit_best_kmeans(points, k, seeds)
     assigned = model.transform(vec).select("CustomerId", F.col("raw_cluster").cast("int"))
     members = clean.join(assigned, "CustomerId")

@@ -11,6 +11,7 @@ payments stay the same, so jobs that share a step do not repeat it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,7 @@ from riskweave.operators import features as ft
 from riskweave.operators import metrics as mt
 from riskweave.operators import sampling as sm
 from riskweave.operators import training as tr
+from riskweave.operators import woe as wo
 from riskweave.operators.columns import align_features
 from riskweave.operators.scoring import HIGH_RISK_THRESHOLD, completed_application_features
 from riskweave.plans import segmentation as seg
@@ -75,7 +77,11 @@ def _modelling_rows(spark, data_dir) -> DataFrame:
     rows = (tf.join(target, "CustomerId", "left")
               .withColumn("label", F.coalesce(F.col("is_high_risk"), F.lit(0)).cast("int"))
               .drop("is_high_risk"))
-    rows = sm.stratified_split(rows, "CustomerId", "label", 0.2, 42).checkpoint()
+    return _weighted(sm.stratified_split(rows, "CustomerId", "label", 0.2, 42).checkpoint())
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    """Split rows with the weights that balance the classes among the training rows (checkpointed)."""
     train = rows.where(F.col("split") == "train")
     counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n, k = sum(counts.values()), len(counts)
@@ -100,21 +106,34 @@ def _training(spark, data_dir) -> dict:
     """All three models with their test metrics, the best one, and why any failed."""
     def make():
         rows, scaler = _prepared(spark, data_dir)
-        test = rows.where(F.col("split") == "test")
-        models, results, failures = {}, {}, {}
-        for name in tr.MODEL_ORDER:
-            try:
-                models[name] = _model(spark, data_dir, name)
-            except Exception as exc:  # the others still compete; the run log says why
-                failures[name] = repr(exc)
-                continue
-            results[name] = tr.evaluate(tr.class1_probability(models[name], test, ["CustomerId", "label"]))
-        best = max(results, key=lambda name: results[name]["roc_auc"] or 0, default=None)
-        return {"rows": rows, "scaler": scaler, "models": models, "results": results,
-                "best": best, "failures": failures}
+        return {"rows": rows, "scaler": scaler} | _compete(
+            rows.where(F.col("split") == "test"), lambda name: _model(spark, data_dir, name))
     return _once(spark, data_dir, "run", make)
 
 
+def _compete(test: DataFrame, fit: Callable[[str], PipelineModel]) -> dict:
+    """Fit each kind of model and measure it on the test rows; the best has the highest ROC-AUC."""
+    models, results, failures = {}, {}, {}
+    for name in tr.MODEL_ORDER:
+        try:
+            models[name] = fit(name)
+        except Exception as exc:  # the others still compete; the run log says why
+            failures[name] = repr(exc)
+            continue
+        results[name] = tr.evaluate(tr.class1_probability(models[name], test, ["label"]))
+    best = max(results, key=lambda name: results[name]["roc_auc"] or 0, default=None)
+    return {"models": models, "results": results, "best": best, "failures": failures}
+
+
+def _leaderboard(spark, run: dict, n_features: int) -> DataFrame:
+    measures = ("accuracy", "precision", "recall", "f1", "roc_auc")
+    rows = [(name, *(None if m[k] is None else float(m[k]) for k in measures), n_features, name == run["best"])
+            for name, m in run["results"].items()]
+    return spark.createDataFrame(
+        rows, "model string, accuracy double, precision double, recall double, f1 double, "
+              "roc_auc double, n_features int, is_best boolean")
+
+
 def prepare_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """15 standardised features per customer (scaler fitted on training rows), split and proxy label."""
     rows, scaler = _prepared(spark, data_dir)
@@ -171,16 +190,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     """Leaderboard of the three models on the test split; writes the best model and run records."""
     out = out_dir or job_dir(spark, "train_and_select_model", key=data_dir)
     run = _training(spark, data_dir)
-    rows = []
-    for name in tr.MODEL_ORDER:
-        if name in run["results"]:
-            m = run["results"][name]
-            rows.append((name, float(m["accuracy"]), float(m["precision"]), float(m["recall"]),
-                         float(m["f1"]), float(m["roc_auc"]) if m["roc_auc"] is not None else None,
-                         len(MODEL_FEATURES), name == run["best"]))
-    board = spark.createDataFrame(
-        rows, "model string, accuracy double, precision double, recall double, f1 double, "
-              "roc_auc double, n_features int, is_best boolean")
+    board = _leaderboard(spark, run, len(MODEL_FEATURES))
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     if run["best"]:
         best = run["models"][run["best"]]
@@ -199,6 +209,37 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def woe_model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Leaderboard of the three models on the fraud flag of payments, from weight-of-evidence inputs.
+
+    Bins, evidence and the choice of features come from the training rows
+    alone.  Writes the best model with its bins, the selected features and the
+    leaderboard, which is empty if there is nothing to learn from.
+    """
+    out = out_dir or job_dir(spark, "woe_model_selection", key=data_dir)
+    shared_dir(spark)
+    payments = wo.woe_inputs(read_transactions(spark, data_dir).dropDuplicates(["TransactionId"]))
+    payments = sm.stratified_split(payments, "TransactionId", "y", 0.2, 42).checkpoint()
+    woe = wo.fit_woe(payments.where(F.col("split") == "train"))
+    chosen = wo.selected_features(wo.information_value(woe.table, wo.CATEGORICAL_FEATURES))
+    names = [r["name"] for r in chosen.orderBy("position").collect()]
+    run = {"models": {}, "results": {}, "best": None}
+    if names:  # with one class, no feature has any evidence
+        rows = woe.transform(payments, ["TransactionId", "split", "y"]).select(
+            "TransactionId", "split", F.col("y").alias("label"), *names)
+        rows = _weighted(rows)
+        train = rows.where(F.col("split") == "train")
+        scaler = tr.Scaler.fit(train, names)
+        run = _compete(rows.where(F.col("split") == "test"),
+                       lambda name: tr.fit_model(name, train, scaler, "TransactionId"))
+    if run["best"]:
+        run["models"][run["best"]].write().overwrite().save(f"{out}/best_model")
+        woe.save(f"{out}/woe")
+    write_feature_list(spark, names, f"{out}/feature_list")
+    _leaderboard(spark, run, len(names)).write.mode("overwrite").parquet(f"{out}/leaderboard")
+    return spark.read.parquet(f"{out}/leaderboard")
+
+
 def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs of the selected model in their order, read back from beside the saved model."""
     out = job_dir(spark, "model_feature_list", key=data_dir)

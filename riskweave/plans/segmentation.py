@@ -21,10 +21,10 @@ from riskweave.session import job_dir, shared_dir
 from riskweave.sources.tables import read_transactions
 
 
-def _clean_rfm(spark, data_dir) -> DataFrame:
-    shared_dir(spark)
-    rfm = ft.rfm(read_transactions(spark, data_dir)).checkpoint()
-    return pp.clean_rfm(rfm).checkpoint()
+def cleaned_rfm(txn: DataFrame) -> DataFrame:
+    """The cleaned RFM table of some payments, stored for the passes of the clustering."""
+    shared_dir(txn.sparkSession)
+    return pp.clean_rfm(ft.rfm(txn).checkpoint()).checkpoint()
 
 
 def clean_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ FROM r, s"""
 
 
 def _segments(spark, data_dir) -> DataFrame:
-    return sg.segment_customers(_clean_rfm(spark, data_dir))
+    return sg.segment_customers(cleaned_rfm(read_transactions(spark, data_dir)))
 
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ output files: rows are hash-partitioned on ``(event_date, salt)``, where the
 salt is a hash of ``TransactionId``.  Because copies of a payment share all
 columns, they share the date and the salt, so de-duplicating on
 ``(event_date, salt, TransactionId)`` after that exchange needs no second
-shuffle, and each date is spread over ``salt_buckets`` writers instead of one.
+shuffle.  A date may spread over all shuffle partitions; adaptive execution
+merges small ones, so that writers and files follow the amount of data.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ PAYMENT_COLUMNS = [
 ]
 
 
-def split_payments(raw: DataFrame, salt_buckets: int = 16):
+def split_payments(raw: DataFrame):
     """Typed payments and quarantined records, each one row per TransactionId."""
     typed = raw.select(
         *[F.col(f.name).cast(f.dataType) for f in TRANSACTIONS_SCHEMA.fields])
     typed = (typed.withColumn("event_time", parse_event_time("TransactionStartTime"))
                   .withColumn("Amount", nan_to_null("Amount"))
                   .withColumn("Value", nan_to_null("Value")))
-    salt = F.pmod(F.xxhash64("TransactionId"), F.lit(salt_buckets))
+    salt = F.pmod(F.xxhash64("TransactionId"), F.lit(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     good = (typed.where(F.col("event_time").isNotNull())
                  .withColumn("event_date", F.to_date("event_time"))
                  .withColumn("_salt", salt)
@@ -53,13 +54,12 @@ def split_payments(raw: DataFrame, salt_buckets: int = 16):
     return good, quarantine
 
 
-def ingest_transactions(spark: SparkSession, raw: DataFrame, out_dir: str,
-                        salt_buckets: int = 16) -> DataFrame:
+def ingest_transactions(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write ``payments`` (partitioned by event_date) and ``quarantine`` under out_dir.
 
     Returns the written payments table, read back from storage.
     """
-    good, quarantine = split_payments(raw, salt_buckets)
+    good, quarantine = split_payments(raw)
     payments_path = f"{out_dir.rstrip('/')}/payments"
     quarantine_path = f"{out_dir.rstrip('/')}/quarantine"
     good.write.mode("overwrite").partitionBy("event_date").parquet(payments_path)

@@ -14,6 +14,8 @@ CASES = [
     (pay.top_customers, pay.TOP_CUSTOMERS_SQL),
     (pay.customer_features, pay.CUSTOMER_FEATURES_SQL),
     (pay.fraud_distribution, pay.FRAUD_DISTRIBUTION_SQL),
+    (pay.prepare_undated_export, pay.PREPARE_UNDATED_EXPORT_SQL),
+    (pay.ingest_transactions, pay.INGEST_TRANSACTIONS_SQL),
 ]
 
 
