@@ -1,6 +1,6 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
-From every sentence on, a few consecutive sentences form a span.  Spans are
+A few consecutive sentences form a span, from every sentence on.  Spans are
 hashed and counted over all documents; of each repeated span the first
 occurrence stays, and the sentences that any later one covers are removed.
 Only hashes and positions are shuffled to find them.
@@ -9,6 +9,7 @@ Only hashes and positions are shuffled to find them.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pandas as pd
 import xxhash
@@ -19,56 +20,93 @@ from riskweave.llm.common import read_table, reliable
 
 #: Sentences with the space that follows them.
 SENTENCE = re.compile(r"[^.!?\n]*+(?:[.!?\n]++\s*+|\Z)")
-#: A longer sentence is cut into parts of so many words, which count as sentences.
-PART_WORDS = 12
-PART = re.compile(r"(?:\s*+\S++){1,%d}+\s*+" % PART_WORDS)
+STOP = re.compile(r"[.!?\n]")
+#: Words with the space around them.
+WORD = re.compile(r"\s*+\S++\s*+")
+#: A longer sentence is cut into parts of at most so many words, which count as sentences.
+#: With eight, any 50 words that two texts share have a whole span in common.
+PART_WORDS = 8
 SPAN_SENTENCES = 3
 #: Spans run on until they have so many words: three tiny sentences say nothing.
 SPAN_WORDS = 20
 
 
+def split_parts(sentence: str) -> list[str]:
+    """Parts of a long sentence, cut where the words themselves decide.
+
+    Of any ``PART_WORDS`` neighbouring gaps, the one whose two words have the
+    least hash is a cut.  So all copies of a passage are cut at the same words,
+    whatever stands before them.
+    """
+    words = WORD.findall(sentence)
+    if len(words) <= PART_WORDS:
+        return [sentence]
+    hashes = [xxhash.xxh64_intdigest(f"{a} {b}".encode("utf-8", "surrogatepass"))
+              for a, b in pairwise(sentence.lower().split())]
+    cuts, least = [0], -1
+    for last in range(PART_WORDS - 1, len(hashes)):
+        if least <= last - PART_WORDS:
+            least = min(range(last, last - PART_WORDS, -1), key=hashes.__getitem__)
+        elif hashes[last] <= hashes[least]:
+            least = last
+        if cuts[-1] != least + 1:
+            cuts.append(least + 1)
+    return ["".join(words[start:end]) for start, end in pairwise([*cuts, len(words)])]
+
+
 def split_sentences(text: str) -> list[str]:
     """Sentences and parts of long ones; joined, they give the text again."""
     found = []
     for sentence in SENTENCE.findall(text):
         if len(sentence) > 2 * PART_WORDS:
-            parts = PART.findall(sentence)
-            found += parts if parts else [sentence]
+            found += split_parts(sentence)
         elif sentence:
             found.append(sentence)
     return found
 
 
-def hash_spans(text: str | None) -> tuple[list[int], list[int]]:
-    """Hash and number of sentences of the shortest full span from each sentence on."""
-    plain = [s.lower().split() for s in split_sentences(text or "")]
+def span_bounds(parts: list[str], sizes: list[int]) -> list[tuple[int, int]]:
+    """Start and end of each span in ``parts``, whose numbers of words are ``sizes``.
+
+    There is the shortest full span from each sentence on, and, where none of
+    these ends with a whole sentence, the shortest one that does.
+    """
+    full = lambda start, end, size: size >= SPAN_WORDS and end - start >= SPAN_SENTENCES
+    ends, closing, start, size = [], [], 0, 0
+    for end, own in enumerate(sizes, 1):
+        size += own
+        while full(start, end, size):
+            ends.append(end)
+            size -= sizes[start]
+            start += 1
+        if start and ends[-1] < end and (end == len(parts) or STOP.search(parts[end - 1])):
+            closing.append((start - 1, end))
+    return [*enumerate(ends), *closing]
+
+
+def hash_spans(text: str | None) -> list[int]:
+    """Hash of each span of a text."""
+    parts = split_sentences(text or "")
+    plain = [s.lower().split() for s in parts]
     joined = [" ".join(s).encode("utf-8", "surrogatepass") for s in plain]
-    hashes, lengths, end, size = [], [], 0, 0
-    for start, own in enumerate(plain):
-        while end < len(plain) and (size < SPAN_WORDS or end - start < SPAN_SENTENCES):
-            size += len(plain[end])
-            end += 1
-        if size < SPAN_WORDS or end - start < SPAN_SENTENCES:
-            break
-        hashes.append(xxhash.xxh64_intdigest(b" ".join(joined[start:end])) - (1 << 63))
-        lengths.append(end - start)
-        size -= len(own)
-    return hashes, lengths
+    return [xxhash.xxh64_intdigest(b" ".join(joined[start:end])) - (1 << 63)
+            for start, end in span_bounds(parts, [len(s) for s in plain])]
 
 
-def drop_sentences(text: str, places: list[int], lengths: list[int]) -> str:
-    """The text without the sentences under the spans at ``places``."""
-    covered = {i for at, n in zip(places, lengths) for i in range(at, at + n)}
-    return "".join(s for i, s in enumerate(split_sentences(text)) if i not in covered)
+def drop_sentences(text: str, places: list[int]) -> str:
+    """The text without the sentences under the spans whose numbers are ``places``."""
+    parts = split_sentences(text)
+    spans = span_bounds(parts, [len(s.split()) for s in parts])
+    covered = {i for at in places for i in range(*spans[at])}
+    return "".join(s for i, s in enumerate(parts) if i not in covered)
 
 
-def span_columns(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([hash_spans(t) for t in texts], columns=["hashes", "lengths"])
+def span_column(texts: pd.Series) -> pd.Series:
+    return pd.Series([hash_spans(t) for t in texts], dtype=object)
 
 
-def cut_column(texts: pd.Series, places: pd.Series, lengths: pd.Series) -> pd.Series:
-    return pd.Series([t if p is None else drop_sentences(t, p, n)
-                      for t, p, n in zip(texts, places, lengths)], dtype=object)
+def cut_column(texts: pd.Series, places: pd.Series) -> pd.Series:
+    return pd.Series([t if p is None else drop_sentences(t, p) for t, p in zip(texts, places)], dtype=object)
 
 
 def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -79,24 +117,26 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     nothing else becomes empty.  Rows that agree in key and text are one
     document and fare alike.  All other columns stay.
     """
-    spans_of = F.pandas_udf(span_columns, "struct<hashes:array<bigint>,lengths:array<int>>")
+    spans_of = F.pandas_udf(span_column, "array<bigint>")
     without = F.pandas_udf(cut_column, "string")
     docs = docs.withColumn("__text_hash", F.xxhash64(text))
-    own = [F.col(key).alias("__key"), "__text_hash"]
-    spans = reliable(docs.select(*own, spans_of(text).alias("s")).select("__key", "__text_hash", "s.*"))
-    single = spans.select("__key", "__text_hash", F.posexplode(F.arrays_zip("hashes", "lengths")).alias("at", "span"))
-    single = single.select(F.col("span.hashes").alias("hash"), "__key", "__text_hash", "at",
-                           F.col("span.lengths").alias("length"))
+    # Hashing twice costs less than storing the hashes of all spans in between.
+    spans = docs.select(F.col(key).alias("__key"), "__text_hash", spans_of(text).alias("hashes"))
+    # An inner explode would be preceded by a test for empty arrays, which hashes every text once more.
+    single = spans.select("__key", "__text_hash", F.posexplode_outer("hashes").alias("at", "hash")).filter("hash is not null")
+    # Most spans occur once: their hashes are counted alone, and only the others' places are compared.
+    common = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    common = reliable(single.join(common.select("hash"), "hash", "left_semi"))
     place = F.struct("__key", "__text_hash", "at")
-    first = single.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    repeated = single.join(first.filter(F.col("n") > 1).drop("n"), "hash").filter(place != F.col("first"))
+    first = common.groupBy("hash").agg(F.min(place).alias("first"))
+    repeated = common.join(first, "hash").filter(place != F.col("first"))
     # A document's own spans are few against its text, so they may meet in one row.
-    cuts = repeated.groupBy("__key", "__text_hash").agg(F.collect_set(F.struct("at", "length")).alias("__cuts"))
+    cuts = repeated.groupBy("__key", "__text_hash").agg(F.collect_set("at").alias("__cuts"))
     cuts = cuts.withColumnsRenamed({"__key": "__cut_key", "__text_hash": "__cut_hash"})
     same = F.col(key).eqNullSafe(F.col("__cut_key")) & (F.col("__text_hash") == F.col("__cut_hash"))
     found = docs.join(cuts.hint("shuffle_hash"), same, "left")
     return found.withColumns({
-        text: without(F.col(text), F.col("__cuts.at"), F.col("__cuts.length")),
+        text: without(F.col(text), F.col("__cuts")),
         "n_removed": F.coalesce(F.size("__cuts"), F.lit(0)).cast("bigint"),
     }).drop("__text_hash", "__cut_key", "__cut_hash", "__cuts")
 

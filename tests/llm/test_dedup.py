@@ -99,6 +99,18 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert found[6].text == long_one and found[7].text == "Go. No. Yes. " and found[8].text == rows[7][1]
 
 
+def test_passages_without_stops_are_found_after_any_words(spark):
+    rng = random.Random(6)
+    rows, passages = [], [words_of(rng, 50) for _ in range(40)]
+    for i, passage in enumerate(passages):
+        rows += [(i, f"{words_of(rng, 5)} {passage} {words_of(rng, 4)}", None),
+                 (100 + i, f"{words_of(rng, 6 + i)} {passage} {words_of(rng, 9)}", None)]
+    found = {r.doc_id: r for r in sentences.remove_repeated_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    for i, passage in enumerate(passages):
+        assert found[i].n_removed == 0 and found[100 + i].n_removed > 0
+        assert len(set(passage.split()) & set(found[100 + i].text.split())) <= 30
+
+
 def test_sentences_join_to_the_text():
     rng = random.Random(4)
     for _ in range(300):
