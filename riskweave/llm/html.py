@@ -28,7 +28,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp
 small span strike strong sub sup time tt u var wbr""".split())
 MARKED = frozenset(("article", "main"))
-#: Elements and words in classes, ids and roles that declare something beside the article.
+#: Elements, and classes, ids and roles made of these words alone, that declare something beside the article.
 BESIDE = frozenset("nav header footer aside form menu dialog iframe button select".split())
 BESIDE_WORDS = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
 consent contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice popup
@@ -44,8 +44,9 @@ def is_beside(name: str, attributes: str) -> bool:
         return True
     if "=" not in attributes or name in ("body", "html") or name in MARKED:
         return False
-    return any(not BESIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", "".join(found).lower()))
-               for found in CLASSES.findall(attributes))
+    # Whole names count: has-sidebar and no-comments stand on elements that hold the article.
+    return any(BESIDE_WORDS.issuperset(re.split("[-_]+", label))
+               for found in CLASSES.findall(attributes) for label in "".join(found).lower().split())
 
 
 def line_blocks(html: str) -> tuple[list[str], list[bool]]:
@@ -87,7 +88,8 @@ def line_blocks(html: str) -> tuple[list[str], list[bool]]:
                 if open_tags[i][0] == "p":
                     del open_tags[i:]
             _, beside, marked = open_tags[-1]
-            inner = beside or is_beside(name, tag[3])
+            # What holds the article is not beside it; but inside one, comments may be articles too.
+            inner = is_beside(name, tag[3]) or beside and (marked or name not in MARKED)
             if inner != beside:
                 end_line()
             open_tags.append((name, inner, marked or name in MARKED))

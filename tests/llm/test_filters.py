@@ -71,6 +71,13 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert html.main_text("<article>a < b <!-- x") == "a < b"
 
 
+def test_wrappers_of_an_article_are_not_beside_it():
+    for wrapper in ("div class='layout has-sidebar'", "div id=no-comments", "div class=widget", "form"):
+        assert html.main_text(f"<{wrapper}>Menu<article><p>The text</article></{wrapper.split()[0]}>") == "The text"
+    assert html.main_text("<div class=with-header><p>The text<p class='cookie-banner'>Accept</div>") == "The text"
+    assert html.main_text("<main><p>The text<div class=comments><article>I like it</article></div></main>") == "The text"
+
+
 def test_benchmark_matches_agree_with_all_windows(spark, monkeypatch):
     rng = random.Random(3)
     text = lambda n: " ".join(rng.choices(["the", "of", "And", "über", "x9", "a-b"], k=n))
