@@ -37,6 +37,8 @@ promo promoted related share sharing sidebar social sponsor sponsored subscribe
 WINDOW = 3
 #: Share of the densest window's text at which an article starts, on pages that do not mark it.
 SURGE = 0.05
+#: A longer block counts as one of so many characters there, or it would outweigh ordinary paragraphs.
+LONG_BLOCK = 1000
 
 
 def is_beside(name: str, attributes: str) -> bool:
@@ -106,10 +108,12 @@ def main_text(html: str | None) -> str:
     sizes = [len(line) for line in lines]
     if not any(sizes):
         return ""
+    usual = [min(size, LONG_BLOCK) for size in sizes]
+    densest = max(sum(usual[i:i + WINDOW]) for i in range(len(sizes)))
     ahead = [sum(sizes[i:i + WINDOW]) for i in range(len(sizes))]
     behind = [sum(sizes[max(0, i + 1 - WINDOW):i + 1]) for i in range(len(sizes))]
     # In a marked article any text counts, as nothing else has kept its length.
-    least = 1 if any(marks) else max(1, SURGE * max(ahead))
+    least = 1 if any(marks) else max(1, SURGE * densest)
     surge = next(i for i, n in enumerate(ahead) if n >= least and sizes[i])
     dive = next(i for i in range(len(sizes) - 1, -1, -1) if behind[i] >= least and sizes[i])
     return "\n".join(line for line in lines[surge:dive + 1] if line)

@@ -78,6 +78,14 @@ def test_wrappers_of_an_article_are_not_beside_it():
     assert html.main_text("<main><p>The text<div class=comments><article>I like it</article></div></main>") == "The text"
 
 
+def test_a_very_long_block_cuts_off_no_paragraphs():
+    short, long = ["x" * 100] * 12, ["y" * 20_000]
+    for blocks in (short + long, long + short, short + long * 3 + short):
+        page = "<p>Home<p>News<p>Mail<p>Maps<p>" + "<p>".join(blocks)
+        assert html.main_text(page).split("\n")[-len(blocks):] == blocks
+        assert "Home" not in html.main_text(page)
+
+
 def test_benchmark_matches_agree_with_all_windows(spark, monkeypatch):
     rng = random.Random(3)
     text = lambda n: " ".join(rng.choices(["the", "of", "And", "über", "x9", "a-b"], k=n))
