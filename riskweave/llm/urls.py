@@ -3,7 +3,8 @@
 For every host the paths of its pages form a tree.  Segments that vary become
 wildcards, and sibling branches whose labelled pages look alike are merged.  A
 template is rejected if most of its labelled pages are bad, smoothed so that a
-few labels do not decide.  Labels are the urls on which a curated rule decides.
+few labels do not decide.  Labels are the urls on which a curated rule decides,
+and the known quality of the documents that the urls name by number.
 """
 
 from __future__ import annotations
@@ -97,18 +98,35 @@ def path_templates(labelled: DataFrame) -> DataFrame:
         "host", "plain", F.concat(F.lit("/"), F.array_join("open", "/")).alias("template"), "purity")
 
 
-def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES) -> DataFrame:
+def with_known_quality(pages: DataFrame, labels: DataFrame, url: str = "url") -> DataFrame:
+    """Add ``known_good``: the label of the document whose number ends the url's path; null without one.
+
+    A document is good if all its labels call it neither poor nor toxic.
+    """
+    number = F.regexp_extract(host_and_path(F.col(url))[1], r"/0*([0-9]+)(?:\.[a-zA-Z]+)?/?$", 1)
+    # Urls without a number stand for themselves, so that they do not meet in one task.
+    pages = pages.withColumn("__document", F.when(number != "", number).otherwise(F.col(url)))
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    known = labels.groupBy(F.col("doc_id").cast("string").alias("__document")).agg(F.bool_and(good).alias("known_good"))
+    return pages.drop("known_good").join(known, "__document", "left").drop("__document")
+
+
+def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES, known: str | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity`` to every row.
 
     The verdict is that of the longest curated rule that fits, else ``block``
     for a template of low purity and ``allow`` for all others.  Null urls and
     texts without ``://`` have an empty host and path, and are allowed for want
-    of evidence.  Repeated rows are judged alike.
+    of evidence.  Repeated rows are judged alike.  The templates also learn from
+    the column ``known``, if given: whether a page is good, null if unknown.
     """
     host, path = host_and_path(F.col(url))
     pages = pages.drop("template", "purity").withColumns({"host": host, "path": path}).withColumn(
         "__rule", deciding_rule(F.col("host"), F.col("path"), rules)).withColumn("__plain", plain_template(F.col("path")))
-    templates = reliable(path_templates(pages.select("host", F.col("__plain").alias("plain"), "__rule.verdict")))
+    label = F.col("__rule.verdict")
+    if known:
+        label = F.coalesce(label, F.when(F.col(known), "allow").when(~F.col(known), "block"))
+    templates = reliable(path_templates(pages.select("host", F.col("__plain").alias("plain"), label.alias("verdict"))))
     templates = broadcast_up_to(templates.withColumnRenamed("plain", "__plain"), BROADCAST_TEMPLATES)
     learned = F.when(F.col("purity") < REJECT_BELOW, F.lit("block")).otherwise(F.lit("allow"))
     return pages.join(templates, ["host", "__plain"], "left").withColumns({
@@ -116,6 +134,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple = RULES) -> Data
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which crawled pages may be used, judged by their urls alone?"""
+    """Which crawled pages may be used, judged by their urls and by what is known of the documents there?"""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages).select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+    pages = with_known_quality(pages, read_table(spark, data_dir, "labels"))
+    return judge_urls(pages, known="known_good").select("page_id", "host", "path", "rule", "verdict", "template", "purity")

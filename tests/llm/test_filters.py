@@ -59,6 +59,15 @@ def test_curated_rules_and_learned_templates(spark):
     assert found[100].rule is None and found[100].verdict == "block" and found[200].verdict == "allow"
 
 
+def test_templates_learn_from_labelled_documents(spark):
+    rows = [(i, f"http://{'bad' if i < 40 else 'fine'}.org/en/{i}{('', '/', '.html?x=1', '#top')[i % 4]}") for i in range(80)]
+    pages = spark.createDataFrame(rows + [(80, None), (81, "http://bad.org/about")], "page_id bigint, url string")
+    labels = spark.createDataFrame([(i, int(i >= 40 or i % 2), int(i < 40)) for i in range(0, 80, 3)] + [(0, 1, 0)],
+                                   "doc_id bigint, quality int, toxic int")
+    found = urls.judge_urls(urls.with_known_quality(pages, labels), known="known_good").collect()
+    assert len(found) == 82 and {r.page_id for r in found if r.verdict == "block"} == set(range(40))
+
+
 def test_main_text_of_marked_and_unmarked_pages():
     body = ["First words &amp; more", "No.", "The third block is longer than the others are, by far."]
     menu = "<nav><ul><li><a href='/'>Home</a><li>News</ul></nav><div class='ad box'>Buy<p>now</div>"
