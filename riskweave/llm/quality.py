@@ -22,7 +22,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 #: Smallest deviation of each transformed statistic that counts as spread.  A peer group
 #: in which most documents have, say, no symbol at all has no spread of its own there.
-LEAST_SPREAD = {"word_length": 0.25, "symbols": 0.5, "dup_lines": 1.0, "repeats": 1.0}
+LEAST_SPREAD = {"word_length": 0.25, "symbols": 0.5, "dup_lines": 0.7, "repeats": 0.7}
 FEATURES = tuple(LEAST_SPREAD)
 
 FEW_REPEATS = 30

@@ -41,6 +41,18 @@ def test_outliers_among_peers_are_rejected(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_repetition_alone_makes_an_outlier(spark):
+    rng = random.Random(7)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(120))
+    few = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(20)]
+    block = rng.choices(few, k=24)
+    repetitive = "\n".join(block + rng.choices(few, k=72) + block)
+    assert plain_statistics(repetitive)[4] <= 60
+    rows = [(i, text(), "en", "a") for i in range(300)] + [(300, repetitive, "en", "a")]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(300))
+
+
 def test_curated_rules_and_learned_templates(spark):
     rows = [(1, "https://WWW.Example.com/en/1?x"), (2, "http://a.example.com/en/2"), (3, "http://x.com/en/"),
             (4, "http://x.net/es/4#t"), (5, "http://x.net/en/4"), (6, None), (7, "no url"), (8, "http://x.com"),
