@@ -55,12 +55,12 @@ def with_tokens(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoding, found, ends = encoding_at(rank_file), [np.zeros(0, np.uint32)], [0]
+        encoding, found, ends = encoding_at(rank_file), [np.zeros(0, np.int32)], [0]
         for value in texts:
-            parts = [encoding.encode_to_numpy(part) for part in safe_parts(value.as_py() or "")]
+            parts = [np.array(encoding.encode_ordinary(part), np.int32) for part in safe_parts(value.as_py() or "")]
             found += parts
             ends.append(ends[-1] + sum(map(len, parts)))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found).astype(np.int32)))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)))
 
     return docs.withColumn(ids, encode(F.col(text)))
 
@@ -74,8 +74,8 @@ def with_bytes(tokens: DataFrame, rank_file: str, ids: str = "ids", raw: str = "
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
         encoding = encoding_at(rank_file)
-        return pa.array([None if found is None else encoding.decode_bytes(found)
-                         for found in (value.as_py() for value in arrays)], pa.binary())
+        return pa.array([encoding.decode_bytes(found.values.to_numpy().tolist()) if found.is_valid else None
+                         for found in arrays], pa.binary())
 
     return tokens.withColumn(raw, decode(F.col(ids)))
 
