@@ -9,15 +9,15 @@ million, and the divergence of shares p from q is the sum of (p - q)^2 / q.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import broadcast_up_to, let, read_table, reliable
+from riskweave.llm.common import read_table, reliable
 
 #: What stands between terms: every ASCII character but letters.
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -30,11 +30,9 @@ SHARES = 1_000_000_000
 PORTION_BYTES = 32_000_000
 #: Shares that are compared at once.
 PORTION_SHARES = 2_000_000
-#: At most this many languages are broadcast; more are joined by a shuffle.
-BROADCAST_LANGS = 10_000
 
 COUNTS = "lang string, source string, term string, n bigint, docs bigint"
-SUMS = "lang string, a int, b int, value bigint"
+RESULTS = "lang string, source string, part string, item string, value bigint"
 
 
 def count_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -74,29 +72,55 @@ def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield count_terms(batch.slice(start, end - start))
 
 
-def pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Divergence of every two sources over the terms of one shard."""
-    sums: dict[str, np.ndarray] = {}
-    for batch in batches:
-        langs = batch["lang"].dictionary_encode()
-        for code, lang in enumerate(langs.dictionary.to_pylist()):
-            shares = batch["shares"].filter(pc.equal(langs.indices, code))
-            table = shares.flatten().to_numpy().reshape(len(shares), -1)
-            total = sums.setdefault(lang, np.zeros((table.shape[1],) * 2, np.int64))
-            step = max(1, PORTION_SHARES // table.shape[1])
-            for part in (table[k:k + step] for k in range(0, len(table), step)):
-                for b, other in enumerate(part.T):
-                    total[:, b] += ((part - other[:, None]) ** 2 // other[:, None]).sum(axis=0)
-    for lang, total in sums.items():
-        a, b = np.indices(total.shape, np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * total.size), *map(pa.array, (a.ravel(), b.ravel(), total.ravel()))], ["lang", "a", "b", "value"])
-
-
-def share(n: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share among all kept terms; decimals hold what a long could not."""
-    return (F.call_function("div", F.lit(SHARES).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)"),
-                            (total + terms).cast("decimal(19,0)")) + 1).cast("bigint")
+def dense_counts(lists: pa.ListArray, sources: pa.Array) -> np.ndarray:
+    """One row for each list of ``(source, n)``, with a column for each of the sources."""
+    found = lists.flatten()
+    table = np.zeros((len(lists), len(sources)), np.int64)
+    table[pc.list_parent_indices(lists).to_numpy(), pc.index_in(found.field("source"), sources).to_numpy()] = found.field("n")
+    return table
+
+
+def smoothed_shares(counts: np.ndarray, total: np.ndarray, terms: int) -> np.ndarray:
+    """Each term's share among all kept terms, smoothed, by long division so that nothing overflows."""
+    share, rest = 0, counts + 1
+    for _ in range(3):
+        share, rest = share * 1000 + rest * 1000 // (total + terms), rest * 1000 % (total + terms)
+    return share + 1
+
+
+def compare_sources(langs: dict[str, tuple[list[str], list[int], int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The function that compares the columns of one shard of terms.
+
+    It yields the terms that a source is fond of, and at last the divergence
+    of every two sources over the shard.  ``langs`` has each language's
+    sources, the occurrences of kept terms in each, and the number of these terms.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = lambda lang, part, source, item, value: pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(value), pa.string()), source, pa.array([part] * len(value), pa.string()), item, pa.array(value)],
+            ["lang", "source", "part", "item", "value"])
+        sums: dict[str, np.ndarray] = {}
+        for batch in batches:
+            codes = batch["lang"].dictionary_encode()
+            for code, lang in enumerate(codes.dictionary.to_pylist()):
+                sources, totals, terms = langs[lang]
+                own, names = batch.filter(pc.equal(codes.indices, code)), pa.array(sources)
+                total = sums.setdefault(lang, np.zeros((len(sources),) * 2, np.int64))
+                step = max(1, PORTION_SHARES // len(sources))
+                for part in (own.slice(k, step) for k in range(0, own.num_rows, step)):
+                    counts = dense_counts(part["counts"], names)
+                    p = smoothed_shares(counts, np.array(totals), terms)
+                    q = smoothed_shares(counts.sum(axis=1, keepdims=True), sum(totals), terms)
+                    for b, other in enumerate(p.T):
+                        total[:, b] += ((p - other[:, None]) ** 2 // other[:, None]).sum(axis=0)
+                    at, source = np.nonzero((counts > 0) & (p > q))
+                    yield rows(lang, "term", names.take(pa.array(source)), part["term"].take(pa.array(at)),
+                               ((p - q) ** 2 // q)[at, source])
+        for lang, total in sums.items():
+            names = pa.array(langs[lang][0])
+            a, b = (names.take(pa.array(at.ravel())) for at in np.indices(total.shape))
+            yield rows(lang, "pair", a, b, total.ravel())
+    return compare
 
 
 def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms: int = TOP_TERMS) -> DataFrame:
@@ -110,42 +134,32 @@ def audit_sources(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_terms
     source without terms still gives pairs, a language's only source none, and
     repeated rows count as often as they occur.  Other columns play no part.
     """
-    counted = docs.select("lang", "source", "text").mapInArrow(partial_counts, COUNTS)
-    counted = counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Shuffled by term once, the counts of a term's sources need no second shuffle to meet.
+    counted = docs.select("lang", "source", "text").mapInArrow(partial_counts, COUNTS).repartition("lang", "term")
+    counted = counted.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     by_term = counted.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"))
     kept = reliable(by_term.filter(F.col("term").isNull() | (F.col("docs") >= min_documents)).drop("docs"))
 
     totals = kept.select("lang", F.explode("counts").alias("x")).groupBy("lang", "x.source").agg(F.sum("x.n").alias("n"))
-    totals = totals.groupBy("lang").agg(
-        F.array_sort(F.collect_list(F.struct("source", "n"))).alias("sources"), F.sum("n").alias("total"))
-    langs = reliable(totals.join(kept.groupBy("lang").agg(F.count("term").alias("terms")), "lang"))
-
-    # A language's terms become rows with a count for each of its sources, in one order.
-    rows = kept.filter("term is not null").join(broadcast_up_to(langs, BROADCAST_LANGS), "lang").withColumn(
-        "counts", let(F.map_from_entries("counts"), lambda own: F.transform(
-            "sources", lambda s: F.coalesce(F.try_element_at(own, s["source"]), F.lit(0)))))
-    rows = rows.withColumns({
-        "shares": F.transform("sources", lambda s, i: share(F.get("counts", i), s["n"], F.col("terms"))),
-        "q": share(F.aggregate("counts", F.lit(0).cast("bigint"), lambda x, n: x + n), F.col("total"), F.col("terms"))})
-
-    sums = rows.select("lang", "shares").mapInArrow(pair_sums, SUMS).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    pairs = langs.select("lang", "sources", F.posexplode("sources").alias("a", "own")).select(
-        "lang", "a", "own", F.posexplode("sources").alias("b", "other")).filter("a != b")
-    pairs = pairs.join(sums, ["lang", "a", "b"], "left").select(
-        "lang", F.col("own.source").alias("source"), F.lit("pair").alias("part"), F.col("other.source").alias("item"),
-        F.coalesce("value", F.lit(0)).alias("value"))
-
-    typical = rows.select("lang", "term", "q", F.explode(F.arrays_zip(
-        F.col("sources.source").alias("source"), F.col("counts").alias("n"), F.col("shares").alias("p"))).alias("x"))
-    over = F.col("x.p") - F.col("q")
-    typical = typical.filter((F.col("x.n") > 0) & (over > 0)).select(
-        "lang", "x.source", F.lit("term").alias("part"), F.col("term").alias("item"),
-        F.call_function("div", over * over, F.col("q")).alias("value"))
+    terms = kept.groupBy("lang").agg(F.count("term").alias("terms"))
+    groups = reliable(totals.join(terms, "lang"))
+    langs: dict[str, tuple[list[str], list[int], int]] = {}
+    for row in groups.toLocalIterator():  # far fewer than the pairs of sources, which each task holds
+        sources, counts, _ = langs.setdefault(row["lang"], ([], [], row["terms"]))
+        sources.append(row["source"])
+        counts.append(row["n"])
+
+    found = reliable(kept.filter("term is not null").mapInArrow(compare_sources(langs), RESULTS))
+    sums = found.filter("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
+    # Languages without any kept term have pairs too.
+    others = groups.groupBy("lang").agg(F.collect_list("source").alias("others"))
+    pairs = groups.join(others, "lang").select("lang", "source", F.lit("pair").alias("part"), F.explode("others").alias("item"))
+    pairs = pairs.filter("source != item").join(sums, ["lang", "source", "part", "item"], "left").fillna(0, ["value"])
 
     ranked = lambda frame: frame.withColumn("rank", F.row_number().over(
         Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")))
-    return ranked(pairs).union(ranked(typical).filter(F.col("rank") <= top_terms))
+    return ranked(pairs).union(ranked(found.filter("part = 'term'")).filter(F.col("rank") <= top_terms))
 
 
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
