@@ -1,9 +1,10 @@
 """Removal of passages that repeat across documents, by sliding sentence spans.
 
 A few consecutive sentences form a span, from every sentence on.  Spans are
-hashed and counted over all documents; of each repeated span the first
+hashed and joined over all documents; of each repeated span the first
 occurrence stays, and the sentences that any later one covers are removed.
-Only hashes and positions are shuffled to find them.
+Only hashes and positions are shuffled to find them, and the rows of very
+frequent spans are dealt over many tasks.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from itertools import pairwise
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.common import read_table, reliable
+from riskweave.llm.common import read_table
 
 #: Sentences with the space that follows them.
 SENTENCE = re.compile(r"[^.!?\n]*+(?:[.!?\n]++\s*+|\Z)")
@@ -29,6 +30,13 @@ PART_WORDS = 8
 SPAN_SENTENCES = 3
 #: Spans run on until they have so many words: three tiny sentences say nothing.
 SPAN_WORDS = 20
+#: One in so many documents is looked at beforehand, to learn which spans are very frequent.
+GLANCE = 64
+#: A span is frequent if so many of these documents have it.  This decides only where the work
+#: is done, as does the largest number of such spans.
+FREQUENT, MOST_FREQUENT = 30, 2_000
+#: Tasks among which the rows of one frequent span are dealt.
+SALTS = 64
 
 
 def split_parts(sentence: str) -> list[str]:
@@ -109,6 +117,28 @@ def cut_column(texts: pd.Series, places: pd.Series) -> pd.Series:
     return pd.Series([t if p is None else drop_sentences(t, p) for t, p in zip(texts, places)], dtype=object)
 
 
+def frequent_spans(docs: DataFrame, key: str, hashes: Column) -> list[int]:
+    """Hashes of the most frequent spans, by a glance at a few documents."""
+    some = docs.filter(F.pmod(F.xxhash64(F.lit("glance"), key), F.lit(GLANCE)) == 0)
+    counted = some.select(F.explode(F.array_distinct(hashes)).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    top = counted.filter(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "hash").limit(MOST_FREQUENT)
+    return [row["hash"] for row in top.collect()]
+
+
+def later_places(spans: DataFrame, frequent: list[int]) -> DataFrame:
+    """Rows of ``spans`` (``hash``, ``key``, ``text_hash``, ``at``) that aren't the first with their hash."""
+    place = ["key", "text_hash", "at"]
+    is_later = lambda *group: F.struct(*place) != F.first(F.struct(*place)).over(Window.partitionBy(*group).orderBy(*place))
+    if not frequent:
+        return spans.withColumn("later", is_later("hash")).filter("later").select(*place)
+    salt = F.when(F.col("hash").isin(frequent), F.pmod(F.xxhash64("key"), F.lit(SALTS))).otherwise(-1)
+    dealt = spans.withColumn("salt", salt).withColumn("later", is_later("hash", "salt"))
+    # The first rows of each salt are few, and only one of them is the first of all.
+    first = dealt.filter(F.when(F.col("later"), -1).otherwise(F.col("salt")) >= 0).drop("later")
+    return dealt.filter("later").select(*place).union(
+        first.withColumn("later", is_later("hash")).filter("later").select(*place))
+
+
 def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut repeated passages out of ``text`` and add ``n_removed``, the repeated spans of each row.
 
@@ -120,19 +150,13 @@ def remove_repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "tex
     spans_of = F.pandas_udf(span_column, "array<bigint>")
     without = F.pandas_udf(cut_column, "string")
     docs = docs.withColumn("__text_hash", F.xxhash64(text))
-    # Hashing twice costs less than storing the hashes of all spans in between.
-    spans = docs.select(F.col(key).alias("__key"), "__text_hash", spans_of(text).alias("hashes"))
+    spans = docs.select(F.col(key).alias("key"), F.col("__text_hash").alias("text_hash"), spans_of(text).alias("hashes"))
     # An inner explode would be preceded by a test for empty arrays, which hashes every text once more.
-    single = spans.select("__key", "__text_hash", F.posexplode_outer("hashes").alias("at", "hash")).filter("hash is not null")
-    # Most spans occur once: their hashes are counted alone, and only the others' places are compared.
-    common = single.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    common = reliable(single.join(common.select("hash"), "hash", "left_semi"))
-    place = F.struct("__key", "__text_hash", "at")
-    first = common.groupBy("hash").agg(F.min(place).alias("first"))
-    repeated = common.join(first, "hash").filter(place != F.col("first"))
+    spans = spans.select("key", "text_hash", F.posexplode_outer("hashes").alias("at", "hash")).filter("hash is not null")
+    later = later_places(spans, frequent_spans(docs, key, spans_of(text)))
     # A document's own spans are few against its text, so they may meet in one row.
-    cuts = repeated.groupBy("__key", "__text_hash").agg(F.collect_set("at").alias("__cuts"))
-    cuts = cuts.withColumnsRenamed({"__key": "__cut_key", "__text_hash": "__cut_hash"})
+    cuts = later.groupBy(F.col("key").alias("__cut_key"), F.col("text_hash").alias("__cut_hash")).agg(
+        F.collect_set("at").alias("__cuts"))
     same = F.col(key).eqNullSafe(F.col("__cut_key")) & (F.col("__text_hash") == F.col("__cut_hash"))
     found = docs.join(cuts.hint("shuffle_hash"), same, "left")
     return found.withColumns({

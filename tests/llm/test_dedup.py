@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from riskweave.llm import lines, sentences, simhash
@@ -99,6 +100,38 @@ def test_repeated_passages_keep_their_first_occurrence(spark):
     assert found[6].text == long_one and found[7].text == "Go. No. Yes. " and found[8].text == rows[7][1]
 
 
+def plain_removal(rows):
+    """Texts without later spans, and how many these are, from one plain dictionary."""
+    first, later = {}, {}
+    for key, text, _ in sorted(rows):
+        parts = sentences.split_sentences(text)
+        spans = sentences.span_bounds(parts, [len(p.split()) for p in parts])
+        for at, (start, end) in enumerate(spans):
+            said = " ".join("".join(parts[start:end]).lower().split())
+            if first.setdefault(said, (key, at)) != (key, at):
+                later.setdefault(key, {})[at] = (start, end)
+    found = {}
+    for key, text, _ in rows:
+        covered = {i for start, end in later.get(key, {}).values() for i in range(start, end)}
+        parts = sentences.split_sentences(text)
+        found[key] = ("".join(p for i, p in enumerate(parts) if i not in covered), len(later.get(key, {})))
+    return found
+
+
+@pytest.mark.parametrize("frequent", [2, 10 ** 9])
+def test_removed_passages_agree_with_a_plain_dictionary(spark, monkeypatch, frequent):
+    monkeypatch.setattr(sentences, "GLANCE", 2)
+    monkeypatch.setattr(sentences, "FREQUENT", frequent)
+    rng = random.Random(8)
+    pool = [words_of(rng, rng.randrange(1, 25)) + rng.choice([". ", "! ", "\n", " "]) for _ in range(60)]
+    hot = "".join(pool[:6])
+    rows = [(i, "".join(rng.choices(pool, k=rng.randrange(12))) + hot * (i % 3 > 0), "x") for i in range(150)]
+    found = {r.doc_id: (r.text, r.n_removed) for r in sentences.remove_repeated_spans(
+        spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == plain_removal(rows)
+    assert sentences.remove_repeated_spans(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_passages_without_stops_are_found_after_any_words(spark):
     rng = random.Random(6)
     rows, passages = [], [words_of(rng, 50) for _ in range(40)]
