@@ -32,7 +32,7 @@ SPAN_SENTENCES = 3
 SPAN_WORDS = 20
 #: One in so many documents is looked at beforehand, to learn which spans are very frequent.
 GLANCE = 64
-#: A span is frequent if so many of these documents have it.  This decides only where the work
+#: A span is frequent if these documents have it so many times.  This decides only where the work
 #: is done, as does the largest number of such spans.
 FREQUENT, MOST_FREQUENT = 30, 2_000
 #: Tasks among which the rows of one frequent span are dealt.
@@ -120,7 +120,7 @@ def cut_column(texts: pd.Series, places: pd.Series) -> pd.Series:
 def frequent_spans(docs: DataFrame, key: str, hashes: Column) -> list[int]:
     """Hashes of the most frequent spans, by a glance at a few documents."""
     some = docs.filter(F.pmod(F.xxhash64(F.lit("glance"), key), F.lit(GLANCE)) == 0)
-    counted = some.select(F.explode(F.array_distinct(hashes)).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
+    counted = some.select(F.explode(hashes).alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n"))
     top = counted.filter(F.col("n") >= FREQUENT).orderBy(F.desc("n"), "hash").limit(MOST_FREQUENT)
     return [row["hash"] for row in top.collect()]
 
@@ -131,7 +131,7 @@ def later_places(spans: DataFrame, frequent: list[int]) -> DataFrame:
     is_later = lambda *group: F.struct(*place) != F.first(F.struct(*place)).over(Window.partitionBy(*group).orderBy(*place))
     if not frequent:
         return spans.withColumn("later", is_later("hash")).filter("later").select(*place)
-    salt = F.when(F.col("hash").isin(frequent), F.pmod(F.xxhash64("key"), F.lit(SALTS))).otherwise(-1)
+    salt = F.when(F.col("hash").isin(frequent), F.pmod(F.xxhash64("key", "at"), F.lit(SALTS))).otherwise(-1)
     dealt = spans.withColumn("salt", salt).withColumn("later", is_later("hash", "salt"))
     # The first rows of each salt are few, and only one of them is the first of all.
     first = dealt.filter(F.when(F.col("later"), -1).otherwise(F.col("salt")) >= 0).drop("later")
