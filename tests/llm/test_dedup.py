@@ -1,6 +1,8 @@
 """Fingerprints, repeated passages and boilerplate lines against brute-force versions."""
 
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -167,3 +169,61 @@ def test_recurring_line_templates_are_dropped(spark):
     assert all(found[100 + i].text == copy for i in range(30))
     assert found[200].text is None and found[201].text == ""
     assert lines.drop_template_lines(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_similar_lines_of_one_document_are_no_boilerplate(spark):
+    rng = random.Random(9)
+    prices = "\n".join(f"The price of one {words_of(rng, 1)} is low in this shop today" for _ in range(12))
+    rows = [(1, prices, None)] + [(i, words_of(rng, 30), None) for i in range(2, 30)]
+    assert {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_template_lines(spark.createDataFrame(rows, DOCS)).collect()} == {
+        i: (t, 0) for i, t, _ in rows}
+
+
+def test_a_notice_longer_than_the_notes_is_dropped(spark):
+    rng = random.Random(10)
+    notice, own = words_of(rng, 60), {i: words_of(rng, 30) for i in range(30)}
+    rows = [(i, f"{text}\n{notice}\nSent from a small office", None) for i, text in own.items()]
+    found = lines.drop_template_lines(spark.createDataFrame(rows, DOCS)).collect()
+    assert {r.doc_id: (r.text, r.n_dropped) for r in found} == {i: (t, 2) for i, t in own.items()}
+
+
+def plain_templates(rows):
+    """Texts without recurring templates, from plain dictionaries."""
+    masked = lambda line: re.sub(r"\S*[0-9@]\S*", "*", line.strip(" \t\n\x0b\x0c\r"))
+    leaves, fixed, templates = defaultdict(set), defaultdict(set), defaultdict(set)
+    for _, text, _ in rows:
+        for line in filter(None, map(masked, text.split("\n"))):
+            tokens = tuple(line.split(" "))
+            leaves[len(tokens), tokens[:3]].add((tokens, text))
+    for leaf, members in leaves.items():
+        for tokens, text in members:
+            for place in enumerate(tokens):
+                fixed[leaf, place].add(text)
+    template = lambda leaf, tokens: (leaf, *[p[1] if len(fixed[leaf, p]) >= 10 else None for p in enumerate(tokens)])
+    for leaf, members in leaves.items():
+        for tokens, text in members:
+            templates[template(leaf, tokens)].add(text)
+    def dropped(line):
+        tokens = tuple(masked(line).split(" "))
+        own = template((len(tokens), tokens[:3]), tokens)
+        return masked(line) and len(templates[own]) >= 10 and sum(t is not None for t in own[1:]) >= 0.8 * len(tokens)
+    found = {}
+    for key, text, _ in rows:
+        left = [line for line in text.split("\n") if not dropped(line)]
+        whole = len("\n".join(left)) <= 0.2 * len(text)
+        found[key] = (text, 0) if whole else ("\n".join(left), text.count("\n") + 1 - len(left))
+    return found
+
+
+def test_dropped_lines_agree_with_plain_templates(spark):
+    rng = random.Random(11)
+    kinds = ["The file was removed by {} today", "The file was sent to {} yesterday", "The file was lost", "See {} and {} for more",
+             "Page 12 of {}", " \t", "Mail {} a@b.c now please my dear old friend"]
+    rows = []
+    for i in range(90):
+        some = [rng.choice(kinds).format(*(words_of(rng, 1) for _ in range(2))) for _ in range(rng.randrange(4))]
+        rows.append((i, "\n".join([words_of(rng, 12), *some]), None))
+    rows += [(100 + i, rows[i][1], None) for i in range(20)] + [(200, "The file was lost", None), (201, "", None)]
+    found = {r.doc_id: (r.text, r.n_dropped) for r in lines.drop_template_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == plain_templates(rows)
+    assert not any("removed" in text or "sent to" in text for text, _ in found.values())
