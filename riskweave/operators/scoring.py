@@ -180,18 +180,20 @@ def expand_profiles(assessments: DataFrame) -> DataFrame:
         "request_id", "customer_id", *[c.alias(n) for n, c in exp.items()])
 
 
-def price_offers(profiles: DataFrame, card: Scorecard, keep: list[str]) -> DataFrame:
-    """Offers for valid profiles (columns recency, frequency, avg_amount, ...)."""
+def profile_features() -> dict[str, Column]:
+    """The 15 model features of a behaviour profile; its average amount counts as supplied."""
     exp = expanded_profile_columns()
     feats = derived_feature_columns(exp["total_amount"], exp["transaction_count"],
                                     exp["days_since_last_transaction"],
                                     exp["days_since_first_transaction"])
-    feats["avg_amount"] = F.coalesce(F.col("avg_amount"), feats["avg_amount"])
-    p = card.probability(feats)
-    withp = profiles.select(*keep, "avg_amount", p.alias("p"))
+    return feats | {"avg_amount": F.coalesce(F.col("avg_amount"), feats["avg_amount"])}
+
+
+def price(scored: DataFrame, keep: list[str]) -> DataFrame:
+    """The offer for each row with a default probability ``p`` and an ``avg_amount``."""
     cat = risk_category("p")
     limit = credit_limit(cat, "avg_amount")
-    return withp.select(
+    return scored.select(
         *keep,
         F.col("p").alias("risk_score"),
         cat.alias("category"),
@@ -202,5 +204,10 @@ def price_offers(profiles: DataFrame, card: Scorecard, keep: list[str]) -> DataF
     )
 
 
+def price_offers(profiles: DataFrame, card: Scorecard, keep: list[str]) -> DataFrame:
+    """Offers for valid profiles (columns recency, frequency, avg_amount, ...)."""
+    return price(profiles.select(*keep, "avg_amount", card.probability(profile_features()).alias("p")), keep)
+
+
 def assess_profiles(assessments: DataFrame, card: Scorecard) -> DataFrame:
     return price_offers(accepted_profiles(assessments), card, ["request_id", "customer_id"])

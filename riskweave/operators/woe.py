@@ -4,9 +4,9 @@ Fitting takes two passes over the rows whatever the number of features: one
 aggregation computes every numeric feature's quantile edges, and one computes
 good/bad counts for every (feature, bin) from a long view.  The fitted state is
 small and bounded: at most six edges per numeric feature, and one WoE per bin
-or category.  Edges are inlined into the bin expressions; WoE values are
-applied with equi-joins on small tables, which Spark broadcasts while they
-stay under its broadcast threshold and shuffles beyond it.
+or category.  Edges and the WoE of numeric bins are inlined into expressions;
+categories look theirs up in a small table, which is broadcast after a check of
+its size.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ EPSILON = 1e-10
 IV_CUTS = ((0.02, "Not predictive"), (0.1, "Weak"), (0.3, "Medium"))
 IV_STRONG = "Strong"
 MIN_IV = 0.02
+#: Categories of one feature up to which their table is broadcast; a larger one is joined by a shuffle.
+BROADCAST_CATEGORIES = 200_000
 
 
 def woe_inputs(txn: DataFrame, label: str | Column = "FraudResult") -> DataFrame:
@@ -141,12 +143,18 @@ class WoeModel:
     def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
         """Replace each feature by the WoE of its bin; unseen bins give 0."""
         labels = bin_labels(self.edges, self.categorical)
-        out = df.select(*keep, *[labels[f].alias(f"__bin_{f}") for f in self.features])
-        woe = self.table.select("feature", "bin", "woe")
-        for f in self.features:
-            lookup = woe.where(F.col("feature") == f).select(
+        fitted: dict[str, dict[str, float]] = {f: {} for f in self.edges}
+        for r in self.table.where(F.col("feature").isin(*self.edges)).collect():  # a few bins each
+            fitted[r["feature"]][r["bin"]] = r["woe"]
+        columns = {f"{f}_WOE": F.try_element_at(F.create_map(*[F.lit(x) for pair in bins.items() for x in pair]), labels[f])
+                   if bins else F.lit(0.0) for f, bins in fitted.items()}
+        out = df.select(*keep, *[c.alias(name) for name, c in columns.items()],
+                        *[labels[f].alias(f"__bin_{f}") for f in self.categorical])
+        for f in self.categorical:
+            lookup = self.table.where(F.col("feature") == f).select(
                 F.col("bin").alias(f"__bin_{f}"), F.col("woe").alias(f"{f}_WOE"))
-            out = out.join(lookup, f"__bin_{f}", "left")
+            small = lookup.count() <= BROADCAST_CATEGORIES
+            out = out.join(F.broadcast(lookup) if small else lookup, f"__bin_{f}", "left")
         return out.select(*keep, *[F.coalesce(F.col(f"{f}_WOE"), F.lit(0.0)).alias(f"{f}_WOE")
                                    for f in self.features])
 

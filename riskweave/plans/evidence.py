@@ -63,9 +63,8 @@ def build_woe_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     iv = spark.read.parquet(f"{out}/iv")
     sel = wo.selected_features(iv)
     sel.write.mode("overwrite").parquet(f"{out}/selected")
-    keep = [r["name"] for r in sel.orderBy("position").collect()]
     encoded = model.transform(rows.withColumnRenamed("y", "FraudResult"), ["TransactionId", "FraudResult"])
-    encoded.select("TransactionId", "FraudResult", *keep).write.mode("overwrite").parquet(f"{out}/encoded")
+    encoded.write.mode("overwrite").parquet(f"{out}/encoded")
     return iv
 
 

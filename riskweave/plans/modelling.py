@@ -14,31 +14,33 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.bands import MODEL_FEATURES, risk_category
+from riskweave.functions.bands import MODEL_FEATURES
 from riskweave.operators import features as ft
 from riskweave.operators import metrics as mt
 from riskweave.operators import sampling as sm
 from riskweave.operators import training as tr
 from riskweave.operators import woe as wo
-from riskweave.operators.columns import align_features
-from riskweave.operators.scoring import HIGH_RISK_THRESHOLD, completed_application_features
+from riskweave.operators.served import ServedModel
+from riskweave.operators.stages import PaymentWoe
 from riskweave.plans import segmentation as seg
 from riskweave.session import job_dir, shared_dir
-from riskweave.sources.tables import (
-    read_applications, read_feature_list, read_stage_table, read_transactions, write_feature_list)
+from riskweave.sources.tables import read_stage_table, read_transactions, table_path, write_feature_list
 
+#: Features with few values, each of which is a bin of its own in the scorecard.
+SINGLE_VALUES = ["active_recently", "amount_category_code", "tx_count_category_code"]
 _STEPS: dict = {}
 
 
 def _once(spark, data_dir, step: str, make):
-    """The result of a training step, made anew when the payments under ``data_dir`` have changed."""
-    txn = read_transactions(spark, data_dir)
-    rows = F.xxhash64(*txn.columns).cast("decimal(38,0)")
-    content = tuple(txn.agg(F.count(F.lit(1)), F.sum(rows)).first())
+    """The result of a training step, made anew when the payments' files under ``data_dir`` have changed."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    # This reads no column, only how many rows each file has.
+    rows = spark.read.parquet(table_path(data_dir, "transactions")).select(file.cast("decimal(38,0)").alias("file"))
+    content = tuple(rows.agg(F.count(F.lit(1)), F.sum("file")).first())
     key = (spark.sparkContext.applicationId, data_dir, step)
     if key not in _STEPS or _STEPS[key][0] != content:
         _STEPS[key] = (content, make())
@@ -166,26 +168,72 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, feature string, importance double, rank int")
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the class-weighted L2 logistic regression of the fraud label, all customers."""
-    shared_dir(spark)
-    cust = _fraud_customers(spark, data_dir)
-    counts = {r["label"]: r["n"] for r in cust.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _balanced_logistic(rows: DataFrame, features: list[str]) -> tuple[tr.Scaler, LogisticRegressionModel]:
+    """Class-weighted, L2-penalised logistic regression of ``label`` on standardised features, all rows."""
+    counts = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     n, k = sum(counts.values()), len(counts)
     w = F.create_map(*[x for c, m in counts.items() for x in (F.lit(c), F.lit(n / (k * m)))])
-    rows = cust.withColumn("weight", w[F.col("label")]).checkpoint()
-    scaler = tr.Scaler.fit(rows)
-    vec = rows
+    rows = rows.withColumn("weight", w[F.col("label")]).checkpoint()
+    scaler = tr.Scaler.fit(rows, features)
     for stage in scaler.stages():
-        vec = stage.transform(vec)
-    lr = LogisticRegression(featuresCol="features_vec", labelCol="label", weightCol="weight",
-                            regParam=1.0 / float(n), elasticNetParam=0.0, standardization=False,
-                            maxIter=1000, tol=1e-12).fit(vec)
+        rows = stage.transform(rows)
+    return scaler, LogisticRegression(featuresCol="features_vec", labelCol="label", weightCol="weight",
+                                      regParam=1.0 / float(n), elasticNetParam=0.0, standardization=False,
+                                      maxIter=1000, tol=1e-12).fit(rows)
+
+
+def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the class-weighted L2 logistic regression of the fraud label, all customers."""
+    shared_dir(spark)
+    _, lr = _balanced_logistic(_fraud_customers(spark, data_dir), MODEL_FEATURES)
     terms = [("intercept", float(lr.intercept))] + [
         (f, float(b)) for f, b in zip(MODEL_FEATURES, lr.coefficients.toArray())]
     return spark.createDataFrame(terms, "term string, coefficient double")
 
 
+def build_woe_scorecard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A scorecard that a reader can follow: points for each bin of each customer feature.
+
+    Bins get their weight of evidence against the proxy label, and a logistic
+    regression weighs the features that carry enough information.  Points add
+    up to the log-odds of high risk.  Written for use on new customers; empty
+    if all customers have one label.
+    """
+    out = out_dir or job_dir(spark, "build_woe_scorecard", key=data_dir)
+    shared_dir(spark)
+    target = seg.proxy_target(spark, data_dir).withColumnRenamed("is_high_risk", "y")
+    rows = ft.training_features(read_transactions(spark, data_dir)).join(target, "CustomerId").checkpoint()
+    woe = wo.fit_woe(rows, [f for f in MODEL_FEATURES if f not in SINGLE_VALUES], SINGLE_VALUES)
+    ivs = {r["feature"]: r["iv"] for r in wo.information_value(woe.table, SINGLE_VALUES).collect()}
+    chosen = [f"{f}_WOE" for f in MODEL_FEATURES if ivs.get(f, 0.0) >= wo.MIN_IV]
+    lines = []
+    if chosen:  # with one class, no feature has any evidence
+        scaler, lr = _balanced_logistic(
+            woe.transform(rows, ["CustomerId", "y"]).withColumnRenamed("y", "label"), chosen)
+        weights = dict(zip(chosen, map(float, lr.coefficients)))
+        # A few bins for each feature, also those that no customer falls into.
+        fitted = {(r["feature"], r["bin"]): r for r in woe.table.collect()}
+        for f in MODEL_FEATURES:
+            name, found = f"{f}_WOE", {b for feature, b in fitted if feature == f}
+            if f in SINGLE_VALUES:
+                values = sorted(found - {wo.MISSING}, key=float)
+                bins = [(v, float(v), float(v)) for v in values]
+            else:
+                e = woe.edges[f]
+                bins = [(str(i), e[i], e[min(i + 1, len(e) - 1)]) for i in range(max(1, len(e) - 1)) if e]
+            bins += [(wo.MISSING, None, None)] if wo.MISSING in found else []
+            for i, (label, lower, upper) in enumerate(bins):
+                r = fitted.get((f, label))
+                value = r["woe"] if r else 0.0
+                spread = scaler.sigmas.get(name)
+                points = weights[name] * (value - scaler.mus[name]) / spread if spread else 0.0
+                lines.append((f, i, lower, upper, r["total"] if r else 0, r["bad"] if r else 0, value, points))
+        lines.append(("intercept", 0, None, None, None, None, None, float(lr.intercept)))
+    spark.createDataFrame(lines, "feature string, bin int, lower double, upper double, customers bigint, "
+                          "high_risk bigint, woe double, points double").write.mode("overwrite").parquet(f"{out}/scorecard")
+    return spark.read.parquet(f"{out}/scorecard")
+
+
 def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Leaderboard of the three models on the test split; writes the best model and run records."""
     out = out_dir or job_dir(spark, "train_and_select_model", key=data_dir)
@@ -193,9 +241,7 @@ def train_and_select_model(spark: SparkSession, data_dir: str, out_dir: str | No
     board = _leaderboard(spark, run, len(MODEL_FEATURES))
     board.write.mode("overwrite").parquet(f"{out}/leaderboard")
     if run["best"]:
-        best = run["models"][run["best"]]
-        best.write().overwrite().save(f"{out}/best_model")
-        write_feature_list(spark, tr.feature_order(best), f"{out}/feature_list")
+        ServedModel.save(run["models"][run["best"]], out)
     imps = [r for name in run["models"] for r in tr.importances(run["models"][name], name)]
     if imps:
         spark.createDataFrame(imps, "model string, feature string, importance double") \
@@ -213,8 +259,9 @@ def woe_model_selection(spark: SparkSession, data_dir: str, out_dir: str | None
     """Leaderboard of the three models on the fraud flag of payments, from weight-of-evidence inputs.
 
     Bins, evidence and the choice of features come from the training rows
-    alone.  Writes the best model with its bins, the selected features and the
-    leaderboard, which is empty if there is nothing to learn from.
+    alone.  Writes the best model as one pipeline from raw payments on, the
+    selected features and the leaderboard, which is empty if there is nothing
+    to learn from.
     """
     out = out_dir or job_dir(spark, "woe_model_selection", key=data_dir)
     shared_dir(spark)
@@ -233,8 +280,8 @@ def woe_model_selection(spark: SparkSession, data_dir: str, out_dir: str | None
         run = _compete(rows.where(F.col("split") == "test"),
                        lambda name: tr.fit_model(name, train, scaler, "TransactionId"))
     if run["best"]:
-        run["models"][run["best"]].write().overwrite().save(f"{out}/best_model")
-        woe.save(f"{out}/woe")
+        whole = PipelineModel([PaymentWoe(woe), *run["models"][run["best"]].stages])
+        whole.write().overwrite().save(f"{out}/best_model")
     write_feature_list(spark, names, f"{out}/feature_list")
     _leaderboard(spark, run, len(names)).write.mode("overwrite").parquet(f"{out}/leaderboard")
     return spark.read.parquet(f"{out}/leaderboard")
@@ -247,22 +294,6 @@ def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stage_table(spark, f"{out}/feature_list")
 
 
-def score_with_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every accepted application with the selected model as it was saved.
-
-    Inputs are matched by name to the feature list beside the model; a listed
-    feature that an application lacks counts as 0.
-    """
-    out = job_dir(spark, "score_with_trained_model", key=data_dir)
-    train_and_select_model(spark, data_dir, out)
-    model, names = PipelineModel.load(f"{out}/best_model"), read_feature_list(spark, f"{out}/feature_list")
-    key = ["request_id", "item", "customer_id"]
-    inputs = align_features(completed_application_features(read_applications(spark, data_dir)), names, key)
-    scored = tr.class1_probability(model, inputs.fillna(0.0, names), key)
-    return scored.select(*key, (F.col("p") >= F.lit(HIGH_RISK_THRESHOLD)).alias("is_high_risk"),
-                         F.col("p").alias("risk_probability"), risk_category("p").alias("risk_category"))
-
-
 def _run_log(spark, data_dir) -> str:
     """The one log of all training runs on these payments, also in later sessions."""
     return job_dir(spark, "training_runs", key=data_dir) + "/run_log"
