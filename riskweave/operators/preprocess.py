@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import OneHotEncoder
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.timecols import hour_of, parse_event_time
 from riskweave.operators.profile import exact_quantiles, long_strings, long_values, value_counts
+from riskweave.session import shared_dir
 from riskweave.sources.tables import nan_to_null
 
 ENCODER_NUMERIC = ["Amount", "Value", "transaction_hour"]
 ENCODER_CATEGORICAL = ["ChannelId", "ProductCategory"]
+#: Levels of one column up to which their table is broadcast; a larger one is joined by a shuffle.
+BROADCAST_LEVELS = 200_000
 
 
 def encoder_inputs(txn: DataFrame) -> DataFrame:
@@ -87,15 +91,15 @@ def standardize_long(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 class PaymentEncoder:
-    """Median fill and scaling of numbers, mode fill and one-hot of categories.
+    """Median fill and scaling of numbers, mode fill and one-hot vectors of categories.
 
-    The fitted state is a handful of numbers and the category vocabularies;
-    it is saved as JSON next to the outputs and reapplied to new payments.
+    The fitted state is a handful of numbers and a table of category levels,
+    which may be of any length; both are saved and reapplied to new payments.
     """
 
-    def __init__(self, medians, mus, sigmas, modes, vocab):
+    def __init__(self, medians: dict, mus: dict, sigmas: dict, modes: dict, levels: DataFrame):
         self.medians, self.mus, self.sigmas = medians, mus, sigmas
-        self.modes, self.vocab = modes, vocab
+        self.modes, self.levels = modes, levels
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric=ENCODER_NUMERIC, categorical=ENCODER_CATEGORICAL):
@@ -103,36 +107,45 @@ class PaymentEncoder:
         filled = rows.select(*[F.coalesce(F.col(c), F.lit(med.get(c))).cast("double").alias(c) for c in numeric])
         st = {r["column"]: (r["mu"], r["sigma"]) for r in population_stats(filled, numeric).collect()}
         modes = {r["column"]: r["mode"] for r in mode_fills(rows, categorical).collect()}
-        levels = one_hot_levels(rows, categorical).orderBy("column", "position").collect()
-        if len(levels) > 10000:
-            raise ValueError("category vocabulary too large for one-hot columns")
-        vocab = {c: [r["level"] for r in levels if r["column"] == c] for c in categorical}
+        shared_dir(rows.sparkSession)
+        levels = one_hot_levels(rows, categorical).select("column", "level", "position").checkpoint()
         # A column without values has no statistics, and its encoded values are null.
         med, st = {c: med.get(c) for c in numeric}, {c: st.get(c, (None, None)) for c in numeric}
         modes = {c: modes.get(c) for c in categorical}
-        return cls(med, {c: st[c][0] for c in numeric}, {c: st[c][1] for c in numeric}, modes, vocab)
+        return cls(med, {c: st[c][0] for c in numeric}, {c: st[c][1] for c in numeric}, modes, levels)
 
     def transform(self, rows: DataFrame, keep: list[str]) -> DataFrame:
-        cols = []
-        for c, m in self.medians.items():
-            x = F.coalesce(F.col(c), F.lit(m))
-            cols.append(standardized(x, F.lit(self.mus[c]), F.lit(self.sigmas[c])).alias(c))
-        for c, levels in self.vocab.items():
-            v = F.coalesce(F.col(c), F.lit(self.modes[c]))
-            # Indicators are named by the level's position: levels may differ only in
-            # case or spaces, which column names cannot tell apart.
-            for i, lv in enumerate(levels):
-                cols.append(F.when(v == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}_{i}"))
-        return rows.select(*keep, *cols)
-
-    def to_json(self) -> str:
-        return json.dumps({"medians": self.medians, "mus": self.mus, "sigmas": self.sigmas,
-                           "modes": self.modes, "vocab": self.vocab})
+        """``keep``, the scaled numbers, and a sparse vector for each category column.
+
+        A vector has a 1 at the level's position; a level that was not there
+        when fitting has none.
+        """
+        numbers = [standardized(F.coalesce(F.col(c), F.lit(m)), F.lit(self.mus[c]), F.lit(self.sigmas[c])).alias(c)
+                   for c, m in self.medians.items()]
+        out = rows.select(*keep, *numbers, *[F.coalesce(F.col(c), F.lit(m)).alias(f"__{c}") for c, m in self.modes.items()])
+        sizes = {r["column"]: r["n"] for r in self.levels.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        for c in self.modes:
+            size = sizes.get(c, 0)
+            lookup = self.levels.where(F.col("column") == c).select(F.col("level").alias(f"__{c}"), F.col("position").alias("__at"))
+            out = out.join(F.broadcast(lookup) if size <= BROADCAST_LEVELS else lookup, f"__{c}", "left")
+            # The declared number of values spares the encoder a pass over the rows.
+            kind = {"ml_attr": {"type": "nominal", "num_vals": max(size, 1)}}
+            position = F.coalesce(F.col("__at"), F.lit(size)).cast("double")
+            out = out.withColumn(f"__{c}", position).withMetadata(f"__{c}", kind).drop("__at")
+        names = list(self.modes)
+        encoder = OneHotEncoder(inputCols=[f"__{c}" for c in names], outputCols=names, handleInvalid="keep")
+        return encoder.fit(out).transform(out).select(*keep, *self.medians, *names)
+
+    def save(self, path: str) -> None:
+        spark = self.levels.sparkSession
+        numbers = json.dumps({"medians": self.medians, "mus": self.mus, "sigmas": self.sigmas, "modes": self.modes})
+        spark.createDataFrame([(numbers,)], "numbers string").write.mode("overwrite").json(f"{path}/numbers")
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
 
     @classmethod
-    def from_json(cls, text: str) -> "PaymentEncoder":
-        d = json.loads(text)
-        return cls(d["medians"], d["mus"], d["sigmas"], d["modes"], d["vocab"])
+    def load(cls, spark: SparkSession, path: str) -> "PaymentEncoder":
+        numbers = json.loads(spark.read.json(f"{path}/numbers").first()["numbers"])
+        return cls(**numbers, levels=spark.read.parquet(f"{path}/levels"))
 
 
 def clean_rfm(rfm: DataFrame, q: float = 0.99, ratio: float = 10.0) -> DataFrame:

@@ -21,6 +21,8 @@ from riskweave.session import shared_dir
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
+#: Ranks of the sketch that brackets exact quantiles are right within one in so many rows.
+SKETCH_ACCURACY = 5000
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -55,22 +57,64 @@ def value_counts(long: DataFrame) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def quantile_brackets(long: DataFrame, probs: list[float]) -> dict[str, list[tuple[float, float]]]:
+    """Disjoint intervals of each column that surely hold the values around its quantiles.
+
+    They come from a sketch, widened by three times its rank error; a column
+    with few values for that error has its whole range.
+    """
+    margin = 3 / SKETCH_ACCURACY
+    lows, highs = [max(p - margin, 0.0) for p in probs], [min(p + margin, 1.0) for p in probs]
+    found = long.groupBy("column").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
+        F.percentile_approx("value", F.array(*[F.lit(p) for p in lows + highs]), SKETCH_ACCURACY).alias("at"))
+    brackets = {}
+    for r in found.collect():  # two numbers for each column and probability
+        if r["n"] < 10 * SKETCH_ACCURACY:
+            brackets[r["column"]] = [(r["min"], r["max"])]
+            continue
+        low = [r["min"] if p == 0 else v for p, v in zip(lows, r["at"])]
+        high = [r["max"] if p == 1 else v for p, v in zip(highs, r["at"][len(probs):])]
+        own = []
+        for start, end in sorted(zip(low, high)):
+            if own and start <= own[-1][1]:
+                own[-1] = (own[-1][0], max(end, own[-1][1]))
+            else:
+                own.append((start, end))
+        brackets[r["column"]] = own
+    return brackets
+
+
+def squeezed(brackets: dict[str, list[tuple[float, float]]]) -> Column:
+    """``value``, or outside all brackets of its column the end of the next lower one: order and ranks stay."""
+    result = F.when(F.lit(False), F.col("value"))
+    for column, intervals in brackets.items():
+        own, below = F.when(F.lit(False), F.col("value")), float("-inf")
+        for start, end in intervals:
+            own = own.when(F.col("value") < F.lit(start), F.lit(below)).when(F.col("value") <= F.lit(end), F.col("value"))
+            below = end
+        result = result.when(F.col("column") == column, own.otherwise(F.lit(below)))
+    return result
+
+
 def exact_quantiles(long: DataFrame, probs: list[float]) -> DataFrame:
     """(column, q array) with quantiles interpolated linearly at p*(n-1).
 
-    The distinct values are range-partitioned on (column, value) and
-    checkpointed, which fixes each value's partition.  A value's rank is the
-    running count within its partition plus the counts of the column's earlier
-    partitions; the rows holding the two ranks around p*(n-1) are found by a
-    join with the per-column target ranks.  The per-partition totals (at most
-    partitions + columns rows) and the targets (two per column and
-    probability) are the only broadcast sides.
+    A sketch brackets each quantile, and what lies between the brackets is only
+    counted.  The few distinct values left are range-partitioned on (column,
+    value) and checkpointed, which fixes each value's partition.  A value's
+    rank is the running count within its partition plus the counts of the
+    column's earlier partitions; the rows holding the two ranks around p*(n-1)
+    are found by a join with the per-column target ranks.  The per-partition
+    totals (at most partitions + columns rows) and the targets (two per column
+    and probability) are the only broadcast sides.
     """
     spark = long.sparkSession
     shared_dir(spark)
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                   spark.sparkContext.defaultParallelism)
-    ranged = (value_counts(long).repartitionByRange(n_parts, "column", "value")
+    few = long.withColumn("value", squeezed(quantile_brackets(long, probs)))
+    ranged = (value_counts(few).repartitionByRange(n_parts, "column", "value")
               .withColumn("part", F.spark_partition_id())
               .checkpoint())
     totals = ranged.groupBy("column", "part").agg(F.sum("count").alias("in_part"))

@@ -117,7 +117,7 @@ def build_customer_features(spark: SparkSession, data_dir: str, out_dir: str | N
     ft.customer_features(txn).write.mode("overwrite").parquet(f"{out}/customer_features")
     rows = pp.encoder_inputs(txn)
     enc = pp.PaymentEncoder.fit(rows)
-    spark.createDataFrame([(enc.to_json(),)], "encoder string").write.mode("overwrite").json(f"{out}/encoder")
+    enc.save(f"{out}/encoder")
     enc.transform(rows, ["TransactionId"]).write.mode("overwrite").parquet(f"{out}/encoded_payments")
     return spark.read.parquet(f"{out}/customer_features")
 
