@@ -4,8 +4,11 @@ A document fails the base rule if it is very short or mostly repeats itself.
 The others are compared with their peers, the documents of the same language
 and source: a minimum-covariance-determinant fit describes the dense core of
 each peer group, and a document whose transformed statistics lie far from that
-core by Mahalanobis distance is rejected.  All work is done by DataFrame
-expressions; only one small row of estimates for each peer group is broadcast.
+core by Mahalanobis distance is rejected.  The fewer documents a group has, the
+more its estimates lean on those of its language, and a language's on those of
+the whole corpus, so that a rare source full of junk is not its own measure.
+All work is done by DataFrame expressions; only one small row of estimates for
+each peer group is broadcast.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ FEATURES = tuple(LEAST_SPREAD)
 
 FEW_REPEATS = 30
 CORE_SHARE = 0.75
-#: A group with fewer documents is judged by the estimates of all documents.
-LEAST_GROUP = 200
+#: A group with so many documents counts half in its estimates; the rest comes from the wider group.
+HALF_OWN = 200
+#: Peer groups from the widest, all that pass the base rule, to the narrowest.
+LEVELS = ("__all", "__lang", "__peers")
 #: Squared distance; a normal vector of four parts exceeds it once in some ten million draws.
 MAX_DISTANCE2 = 40.0
 #: At most this many peer groups are broadcast; more are joined by a shuffle.
@@ -100,10 +105,13 @@ def transformed() -> dict[str, Column]:
     }
 
 
-def _moments(frame: DataFrame) -> DataFrame:
-    """Mean, and covariance with a floor on each deviation, of each group."""
-    found = frame.groupBy("__peers").agg(
-        *[F.avg(f"__{a}").alias(f"m_{a}") for a in FEATURES],
+ESTIMATES = tuple([f"m_{a}" for a in FEATURES] + [f"c_{a}_{b}" for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]])
+
+
+def _moments(frame: DataFrame, group: str) -> DataFrame:
+    """Size, mean, and covariance with a floor on each deviation, of each group."""
+    found = frame.groupBy(group).agg(
+        F.count(F.lit(1)).alias("size"), *[F.avg(f"__{a}").alias(f"m_{a}") for a in FEATURES],
         *[F.covar_pop(f"__{a}", f"__{b}").alias(f"c_{a}_{b}")
           for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]])
     return found.withColumns({f"c_{a}_{a}": F.col(f"c_{a}_{a}") + F.lit(LEAST_SPREAD[a] ** 2)
@@ -121,41 +129,58 @@ def _cholesky(moments: DataFrame) -> DataFrame:
     return moments.drop(*[c for c in moments.columns if c.startswith("c_")])
 
 
-def _with_distance(frame: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance ``distance2`` of each row to its peers' core."""
-    frame = frame.join(broadcast_up_to(model, BROADCAST_GROUPS), "__peers", "left")
+def _with_distance(frame: DataFrame, group: str, estimates: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis distance ``distance2`` of each row to its group's core."""
+    model = _cholesky(estimates.select(group, *ESTIMATES))
+    frame = frame.join(broadcast_up_to(model, BROADCAST_GROUPS), group, "left")
     for i, a in enumerate(FEATURES):
         rest = reduce(lambda x, k: x - F.col(f"l_{a}_{k}") * F.col(f"__z_{k}"),
                       FEATURES[:i], F.col(f"__{a}") - F.col(f"m_{a}"))
         frame = frame.withColumn(f"__z_{a}", rest / F.col(f"l_{a}_{a}"))
     parts = [F.col(f"__z_{a}") * F.col(f"__z_{a}") for a in FEATURES]
     return frame.withColumn("distance2", reduce(lambda x, y: x + y, parts)).drop(
-        *[f"__z_{a}" for a in FEATURES], *[c for c in model.columns if c != "__peers"])
-
+        *[f"__z_{a}" for a in FEATURES], *[c for c in model.columns if c != group])
 
-def fit_cores(peers: DataFrame, steps: int = 4) -> DataFrame:
-    """Minimum-covariance-determinant estimates of each peer group.
 
-    ``peers`` has the group's name in ``__peers`` and the transformed
-    statistics.  Starting from medians and quartile spreads, every step takes
-    the three quarters of a group that are nearest to its current centre and
-    fits mean and covariance to them anew, which never raises the determinant.
-    """
-    quartiles = peers.groupBy("__peers").agg(*[
+def _first_estimates(rows: DataFrame, group: str) -> DataFrame:
+    """Medians and quartile spreads, from which the widest group sets out."""
+    quartiles = rows.groupBy(group).agg(*[
         F.percentile_approx(f"__{a}", [0.25, 0.5, 0.75], 2000).alias(f"q_{a}") for a in FEATURES])
     spread = {a: F.greatest((F.get(f"q_{a}", F.lit(2)) - F.get(f"q_{a}", F.lit(0))) / 1.349,
                             F.lit(LEAST_SPREAD[a])) for a in FEATURES}
-    model = reliable(quartiles.select(
-        "__peers", *[F.get(f"q_{a}", F.lit(1)).alias(f"m_{a}") for a in FEATURES],
-        *[(spread[a] if a == b else F.lit(0.0)).alias(f"l_{a}_{b}")
+    return reliable(quartiles.select(
+        group, *[F.get(f"q_{a}", F.lit(1)).alias(f"m_{a}") for a in FEATURES],
+        *[(spread[a] * spread[a] if a == b else F.lit(0.0)).alias(f"c_{a}_{b}")
           for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]]))
-    for _ in range(steps):
-        measured = _with_distance(peers, model)
-        cut = reliable(measured.groupBy("__peers").agg(
-            F.percentile_approx("distance2", CORE_SHARE, 2000).alias("__cut")))
-        core = measured.join(broadcast_up_to(cut, BROADCAST_GROUPS), "__peers")
-        model = reliable(_cholesky(_moments(core.filter(F.col("distance2") <= F.col("__cut")))))
-    return model
+
+
+def fit_cores(rows: DataFrame, steps: int = 4) -> DataFrame:
+    """Minimum-covariance-determinant estimates of each narrowest peer group.
+
+    ``rows`` has the groups' names in the columns ``LEVELS`` and the transformed
+    statistics.  Every step takes the three quarters of a group that are
+    nearest to its current centre and fits mean and covariance to them anew.
+    A group sets out from the estimates of the wider one, and they are mixed
+    into its own as if ``HALF_OWN`` documents had brought them.
+    """
+    estimates = _first_estimates(rows, LEVELS[0])
+    for wider, group in zip((None, *LEVELS), LEVELS):
+        if wider:
+            prior = reliable(rows.select(wider, group).distinct().join(estimates, wider).select(
+                group, *[F.col(e).alias(f"p_{e}") for e in ESTIMATES]))
+            estimates = prior.withColumnsRenamed({f"p_{e}": e for e in ESTIMATES})
+        for _ in range(steps):
+            measured = _with_distance(rows, group, estimates)
+            cut = reliable(measured.groupBy(group).agg(
+                F.percentile_approx("distance2", CORE_SHARE, 2000).alias("__cut")))
+            core = measured.join(broadcast_up_to(cut, BROADCAST_GROUPS), group)
+            estimates = _moments(core.filter(F.col("distance2") <= F.col("__cut")), group)
+            if wider:
+                own = F.col("size") / (F.col("size") + F.lit(CORE_SHARE * HALF_OWN))
+                estimates = estimates.join(prior, group).select(
+                    group, *[(own * F.col(e) + (1 - own) * F.col(f"p_{e}")).alias(e) for e in ESTIMATES])
+            estimates = reliable(estimates)
+    return estimates
 
 
 def judge_quality(measured: DataFrame, max_distance2: float = MAX_DISTANCE2) -> DataFrame:
@@ -163,28 +188,20 @@ def judge_quality(measured: DataFrame, max_distance2: float = MAX_DISTANCE2) ->
 
     ``measured`` comes from ``with_statistics``, best stored without the texts,
     as it is read several times, and has the columns ``lang`` and ``source``; a
-    null in either counts as a value of its own.  Groups of fewer than
-    ``LEAST_GROUP`` documents are pooled.  Rows that fail the base rule are
-    rejected and take no part in the fit.  Repeated rows are judged alike, and
-    an empty table gives an empty result.  Input columns with the names of
-    added ones are replaced.
+    null in either counts as a value of its own.  Rows that fail the base rule
+    are rejected and take no part in the fit; a group of nothing else has no
+    estimates, and needs none.  Repeated rows are judged alike, and an empty
+    table gives an empty result.  Input columns with the names of added ones
+    are replaced.
     """
     judged = measured.withColumns({
-        "base_failed": base_failed(), "__peers": F.to_json(F.struct("lang", "source")), **transformed()})
+        "base_failed": base_failed(), "__all": base_failed(), "__lang": F.to_json(F.struct("lang")),
+        "__peers": F.to_json(F.struct("lang", "source")), **transformed()})
     own = [f"__{a}" for a in FEATURES]
-    passed = judged.filter(~F.col("base_failed")).select("__peers", *own)
-    large = reliable(passed.groupBy("__peers").agg(F.count(F.lit(1)).alias("__size"))
-                     .filter(F.col("__size") >= LEAST_GROUP).select("__peers", F.lit(True).alias("__large")))
-    large = broadcast_up_to(large, BROADCAST_GROUPS)
-
-    def pooled(frame: DataFrame) -> DataFrame:
-        return frame.join(large, "__peers", "left").withColumn(
-            "__peers", F.when(F.col("__large"), F.col("__peers")).otherwise("pooled")).drop("__large")
-
-    model = fit_cores(pooled(passed))
+    estimates = fit_cores(judged.filter(~F.col("base_failed")).select(*LEVELS, *own))
     near = F.coalesce(F.col("distance2") <= max_distance2, F.lit(False))
-    return _with_distance(pooled(judged), model).withColumn(
-        "kept", ~F.col("base_failed") & near).drop("__peers", *own)
+    return _with_distance(judged, "__peers", estimates).withColumn(
+        "kept", ~F.col("base_failed") & near).drop(*LEVELS, *own)
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

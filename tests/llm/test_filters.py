@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from riskweave.llm import decontaminate, html, quality, urls
 
 BLANKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,6 +43,50 @@ def test_outliers_among_peers_are_rejected(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def test_a_rare_source_is_not_its_own_measure(spark):
+    rng = random.Random(3)
+    text = lambda mark="": " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) + mark for _ in range(120))
+    rows = [(i, text(), "en", "a") for i in range(300)]
+    rows += [(1000 + i, text("##|"), "en", "junk") for i in range(15)] + [(2000 + i, text(), "de", "rare") for i in range(3)]
+    kept = quality.keep_good(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 2000, 2001, 2002]
+
+
+def plain_core(x, start, prior=None):
+    """The estimates of one group after four steps, by numpy."""
+    mean, cov = start
+    for _ in range(4):
+        d = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+        core = x[d <= np.sort(d)[int(np.ceil(0.75 * len(d))) - 1]]
+        mean, cov = core.mean(axis=0), np.cov(core.T, bias=True).reshape(4, 4) + np.diag([v ** 2 for v in quality.LEAST_SPREAD.values()])
+        if prior:
+            own = len(core) / (len(core) + 150)
+            mean, cov = (own * a + (1 - own) * b for a, b in zip((mean, cov), prior))
+    return mean, cov
+
+
+def test_distances_agree_with_plain_estimates(spark):
+    rng = np.random.default_rng(4)
+    names = [f"__{a}" for a in quality.FEATURES]
+    groups = {("en", "a"): 120, ("en", "b"): 30, ("de", "a"): 60}
+    values = {g: rng.normal(size=(n, 4)) @ rng.normal(size=(4, 4)) + i for i, (g, n) in enumerate(groups.items())}
+    rows = [(0, lang, lang + source, *map(float, x)) for (lang, source), found in values.items() for x in found]
+    frame = spark.createDataFrame(rows, ", ".join(["__all int", "__lang string", "__peers string", *(f"{n} double" for n in names)]))
+    found = {r["__peers"]: r for r in quality.fit_cores(frame).collect()}
+    everything = np.concatenate(list(values.values()))
+    low, middle, high = (np.array([np.sort(c)[int(np.ceil(q * len(c))) - 1] for c in everything.T]) for q in (0.25, 0.5, 0.75))
+    spread = np.maximum((high - low) / 1.349, list(quality.LEAST_SPREAD.values()))
+    whole = plain_core(everything, (middle, np.diag(spread ** 2)))
+    for lang in ("en", "de"):
+        wider = plain_core(np.concatenate([v for (of, _), v in values.items() if of == lang]), whole, whole)
+        for source in [s for of, s in values if of == lang]:
+            mean, cov = plain_core(values[lang, source], wider, wider)
+            own = found[lang + source]
+            assert np.allclose([own[f"m_{a}"] for a in quality.FEATURES], mean)
+            assert np.allclose([own[f"c_{a}_{b}"] for i, a in enumerate(quality.FEATURES) for b in quality.FEATURES[:i + 1]],
+                               cov[np.tril_indices(4)])
+
+
 def test_repetition_alone_makes_an_outlier(spark):
     rng = random.Random(7)
     text = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(120))
