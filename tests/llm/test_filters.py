@@ -2,9 +2,11 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from riskweave.llm import decontaminate, html, quality, urls
 
@@ -145,6 +147,30 @@ def test_wrappers_of_an_article_are_not_beside_it():
     assert html.main_text("<main><p>The text<div class=comments><article>I like it</article></div></main>") == "The text"
 
 
+def test_long_text_outweighs_a_marked_teaser():
+    body = "<p>".join(["x" * 400] * 20)
+    assert html.main_text(f"<p>Home<article><p>Read on</article><div><p>{body}</div>").split("\n")[-20:] == ["x" * 400] * 20
+
+
+@pytest.mark.parametrize("broken", ["<div><b>x</i></span>", "<a ", "<b><p>word ", "<a \"x' ", "<!--", "<!x ", "</p>", "<p a='"])
+def test_broken_pages_take_linear_time(broken):
+    def seconds(size):
+        page = broken * (size // len(broken))
+        start = time.process_time()
+        html.main_text(page)
+        return time.process_time() - start
+    assert seconds(800_000) < 12 * seconds(200_000) + 0.5
+
+
+def test_page_texts_of_rows(spark):
+    page = "<nav>Menu</nav><article><h1>Title</h1><p>One&nbsp;&amp; two</p></article>"
+    rows = [(1, page, "a"), (1, page, "a"), (2, None, None), (3, "", "b")]
+    pages = spark.createDataFrame(rows, "page_id int, html string, text string").selectExpr("*", "'x' as n_chars")
+    found = sorted((r.page_id, r.text, r.n_chars) for r in html.extract_text(pages).collect())
+    assert found == [(1, "Title\nOne & two", 15), (1, "Title\nOne & two", 15), (2, "", 0), (3, "", 0)]
+    assert html.extract_text(pages.limit(0)).count() == 0
+
+
 def test_a_very_long_block_cuts_off_no_paragraphs():
     short, long = ["x" * 100] * 12, ["y" * 20_000]
     for blocks in (short + long, long + short, short + long * 3 + short):
