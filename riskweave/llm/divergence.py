@@ -27,7 +27,7 @@ MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 SHARES = 1_000_000_000
 #: Bytes of text that are split at once.
-PORTION_BYTES = 32_000_000
+PORTION_BYTES = 6_000_000
 #: Shares that are compared at once.
 PORTION_SHARES = 2_000_000
 

@@ -23,14 +23,14 @@ RULES = (
     ("net", "/fr/", "block"),
 )
 
-#: Levels of the tree; what lies deeper counts as one wildcard.
-DEPTH = 4
+#: Levels of the tree; a longer path ends with one segment that holds all the rest.
+DEPTH = 32
 #: A node with more different children has a variable segment below it.
 MOST_CHILDREN = 50
 #: Labels that every template is taken to have beforehand, and the share of good ones in them.
 PRIOR_LABELS, PRIOR_GOOD = 4.0, 0.9
-#: Branches are alike if their purity falls into the same of so many bands.
-PURITY_BANDS = 5
+#: Branches are alike if the test statistic of their shares of good labels, squared, is no larger.
+ALIKE = 4.0
 REJECT_BELOW = 0.5
 BROADCAST_TEMPLATES = 200_000
 
@@ -53,10 +53,11 @@ def deciding_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
 
 
 def plain_template(path: Column) -> Column:
-    """The path's first segments, with a wildcard for each that has a digit and for all deeper ones."""
+    """The path's segments, with a wildcard for each that has a digit."""
     segments = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""),
                            lambda s: F.when(F.rlike(s, F.lit("[0-9]")), F.lit("*")).otherwise(s))
-    return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(segments)
+    rest = F.array_join(F.slice(segments, F.lit(DEPTH), F.greatest(F.size(segments), F.lit(1))), "/")
+    return F.when(F.size(segments) > DEPTH, F.concat(F.slice(segments, 1, DEPTH - 1), F.array(rest))).otherwise(segments)
 
 
 def purity(good: Column, bad: Column) -> Column:
@@ -73,29 +74,32 @@ def path_templates(labelled: DataFrame) -> DataFrame:
     kinds = reliable(labelled.groupBy("host", "plain").agg(
         F.count_if(F.col("verdict") == "allow").alias("good"), F.count_if(F.col("verdict") == "block").alias("bad")))
     tree = kinds.withColumn("template", F.array().cast("array<string>"))
-    for level in range(DEPTH):
+    for level in range(kinds.agg(F.max(F.size("plain"))).first()[0] or 0):
         segment = F.get("plain", F.lit(level))
         varied = tree.groupBy("host", "template").agg((F.count_distinct(segment) > MOST_CHILDREN).alias("varied"))
         step = F.when(segment.isNull(), F.array().cast("array<string>")).when(
             F.col("varied"), F.array(F.lit("*"))).otherwise(F.array(segment))
-        tree = tree.join(varied, ["host", "template"]).withColumn("template", F.concat("template", step)).drop("varied")
-    rest = F.slice("plain", F.lit(DEPTH + 1), F.lit(1))
-    tree = reliable(tree.withColumn("template", F.concat("template", rest)))
+        tree = reliable(tree.join(varied, ["host", "template"]).withColumn("template", F.concat("template", step)).drop("varied"))
 
     counted = tree.groupBy("host", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    # Siblings differ in their last named segment; those with labels of like purity become one.
+    # Siblings differ in their last named segment.  Those with labels are merged, but for
+    # each whose share of good ones differs from that of all its siblings by more than chance.
     named = F.size("template") - F.coalesce(F.array_position(F.transform(
-        F.reverse("template"), lambda s: ~s.isin("*", "**")), True), F.lit(0)) + 1
-    open_end = F.transform("template", lambda s, i: F.when(i + 1 == F.col("named"), F.lit("*")).otherwise(s))
-    own = purity(F.col("good"), F.col("bad"))
-    counted = counted.withColumn("named", named).withColumns({
-        "open": F.when(F.col("good") + F.col("bad") > 0, open_end).otherwise(F.col("template")),
-        "band": F.when(F.col("good") + F.col("bad") > 0, F.floor(own * PURITY_BANDS))})
-    key = [F.col("host"), F.col("open"), F.coalesce("band", F.lit(-1)).alias("band")]
-    merged = counted.groupBy(*key).agg(purity(F.sum("good"), F.sum("bad")).alias("purity"))
-    judged = counted.select("template", *key).join(merged, ["host", "open", "band"])
+        F.reverse("template"), lambda s: s != "*"), True), F.lit(0)) + 1
+    counted = reliable(counted.withColumn("named", named).withColumns({
+        "labels": F.col("good") + F.col("bad"),
+        "open": F.transform("template", lambda s, i: F.when(i + 1 == F.col("named"), F.lit("*")).otherwise(s))}))
+    family = counted.groupBy("host", "open").agg(F.sum("good").alias("all_good"), F.sum("labels").alias("all_labels"))
+    others = F.col("all_labels") - F.col("labels")
+    apart = F.col("good") / F.col("labels") - (F.col("all_good") - F.col("good")) / others
+    chance = F.col("all_good") / F.col("all_labels")
+    chance = chance * (1 - chance) * (1 / F.col("labels") + 1 / others)
+    alike = F.when((F.col("labels") > 0) & (others > 0), apart * apart <= ALIKE * chance).otherwise(F.col("labels") > 0)
+    counted = counted.join(family, ["host", "open"]).withColumn("shown", F.when(alike, F.col("open")).otherwise(F.col("template")))
+    merged = counted.groupBy("host", "shown").agg(purity(F.sum("good"), F.sum("bad")).alias("purity"))
+    judged = counted.select("host", "template", "shown").join(merged, ["host", "shown"])
     return tree.select("host", "plain", "template").join(judged, ["host", "template"]).select(
-        "host", "plain", F.concat(F.lit("/"), F.array_join("open", "/")).alias("template"), "purity")
+        "host", "plain", F.concat(F.lit("/"), F.array_join("shown", "/")).alias("template"), "purity")
 
 
 def with_known_quality(pages: DataFrame, labels: DataFrame, url: str = "url") -> DataFrame:

@@ -128,6 +128,21 @@ def test_templates_learn_from_labelled_documents(spark):
     assert len(found) == 82 and {r.page_id for r in found if r.verdict == "block"} == set(range(40))
 
 
+def test_a_bad_branch_deep_in_the_tree(spark):
+    start = "http://deep.org/a/b/c/d/e"
+    rows = [(i, f"{start}/{'bad' if i % 2 else 'fine'}/{i}", None if i < 10 else i % 2 == 0) for i in range(60)]
+    rows += [(100, "http://deep.org/" + "x/" * 70 + "1", None), (101, f"{start}/new/7", None)]
+    # One bad label against many good ones is chance, not a branch of its own.
+    rows += [(200 + i, f"http://good.org/{'ab'[i % 2]}/{i}", i != 1) for i in range(40)] + [(300, "http://good.org/c/1", False)]
+    found = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(
+        rows, "page_id int, url string, known boolean"), known="known").collect()}
+    assert len(found) == len(rows)
+    assert {i for i, r in found.items() if r.verdict == "block"} == set(range(1, 60, 2))
+    assert {found[i].template for i in range(1, 60, 2)} == {"/a/b/c/d/e/bad/*"}
+    assert found[200].template == found[201].template == "/*/*"
+    assert urls.judge_urls(spark.createDataFrame([], "page_id int, url string")).count() == 0
+
+
 def test_main_text_of_marked_and_unmarked_pages():
     body = ["First words &amp; more", "No.", "The third block is longer than the others are, by far."]
     menu = "<nav><ul><li><a href='/'>Home</a><li>News</ul></nav><div class='ad box'>Buy<p>now</div>"
