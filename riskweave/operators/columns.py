@@ -71,6 +71,21 @@ def select_features(df: DataFrame, preferred: list[str], keep: list[str] | None
     return df.select(*keep, *[F.col(c).cast("string").try_cast("double").alias(c) for c in present])
 
 
+def model_inputs(df: DataFrame, preferred: list[str], key: str) -> DataFrame:
+    """``key`` and the preferred features that ``df`` has, as numbers without gaps.
+
+    Text that is no decimal number is a gap, and gaps take the column's median.
+    A column without any number stays null.
+    """
+    text = [f.name for f in df.schema.fields if f.name in preferred and isinstance(f.dataType, T.StringType)]
+    number = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    df = df.withColumns({c: F.when(F.rlike(c, F.lit(number)), F.col(c)) for c in text})
+    chosen = select_features(df, preferred, [key])
+    names = [c for c in chosen.columns if c != key]
+    medians = {r["column"]: r["median"] for r in median_fills(chosen, names).collect()}
+    return chosen.select(key, *[F.coalesce(F.nanvl(c, F.lit(None)), F.lit(medians.get(c)).cast("double")).alias(c) for c in names])
+
+
 def align_features(df: DataFrame, names: list[str], keep: list[str] | None = None) -> DataFrame:
     """Exactly the model's features, in the model's order; absent ones are 0."""
     keep = [c for c in (keep or []) if c in df.columns]

@@ -72,3 +72,14 @@ def test_feature_list_round_trip(spark, tmp_path):
     assert read_feature_list(spark, path) == names
     with pytest.raises(FileNotFoundError):
         read_stage_table(spark, str(tmp_path / "absent"))
+
+
+def test_model_inputs_of_an_unknown_table(spark):
+    from riskweave.operators.columns import model_inputs
+    rows = [("a", "1.5", 2.0, "x", None), ("b", " -2e1 ", None, "y", None), ("c", "unknown", 4.0, None, None),
+            ("d", "7d", float("nan"), "z", None), ("e", "NaN", 9.0, "z", None)]
+    table = spark.createDataFrame(rows, "id string, f string, h double, other string, g double")
+    found = model_inputs(table, ["h", "missing", "f", "g"], "id")
+    assert found.columns == ["id", "h", "f", "g"]
+    assert sorted(map(tuple, found.collect())) == [
+        ("a", 2.0, 1.5, None), ("b", 4.0, -20.0, None), ("c", 4.0, -9.25, None), ("d", 4.0, -9.25, None), ("e", 9.0, -9.25, None)]

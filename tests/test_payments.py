@@ -16,6 +16,7 @@ CASES = [
     (pay.fraud_distribution, pay.FRAUD_DISTRIBUTION_SQL),
     (pay.prepare_undated_export, pay.PREPARE_UNDATED_EXPORT_SQL),
     (pay.ingest_transactions, pay.INGEST_TRANSACTIONS_SQL),
+    (pay.load_complete_batches, pay.LOAD_COMPLETE_BATCHES_SQL),
 ]
 
 
@@ -24,3 +25,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(job(spark, data_dir), duck(data_dir, sql))
+
+
+def test_a_refused_batch_leaves_nothing_behind(spark, sf0001, tmp_path):
+    for _ in range(2):
+        report = pay.load_complete_batches(spark, sf0001, str(tmp_path)).toPandas()
+    whole = set(report[report.loaded].BatchId)
+    assert 0 < len(whole) < len(report)
+    landed = spark.read.parquet(f"{tmp_path}/payments").toPandas()
+    every = pay.ingest_transactions(spark, sf0001).toPandas()
+    assert len(landed) == report[report.loaded].payments.sum()
+    assert set(landed.TransactionId) == set(every[every.BatchId.isin(whole)].TransactionId)
