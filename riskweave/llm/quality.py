@@ -142,13 +142,18 @@ def _with_distance(frame: DataFrame, group: str, estimates: DataFrame) -> DataFr
         *[f"__z_{a}" for a in FEATURES], *[c for c in model.columns if c != group])
 
 
+def settled(groups: DataFrame) -> DataFrame:
+    """Store a table with one small row for each group, which needs no more than one partition."""
+    return reliable(groups.coalesce(1))
+
+
 def _first_estimates(rows: DataFrame, group: str) -> DataFrame:
     """Medians and quartile spreads, from which the widest group sets out."""
     quartiles = rows.groupBy(group).agg(*[
         F.percentile_approx(f"__{a}", [0.25, 0.5, 0.75], 2000).alias(f"q_{a}") for a in FEATURES])
     spread = {a: F.greatest((F.get(f"q_{a}", F.lit(2)) - F.get(f"q_{a}", F.lit(0))) / 1.349,
                             F.lit(LEAST_SPREAD[a])) for a in FEATURES}
-    return reliable(quartiles.select(
+    return settled(quartiles.select(
         group, *[F.get(f"q_{a}", F.lit(1)).alias(f"m_{a}") for a in FEATURES],
         *[(spread[a] * spread[a] if a == b else F.lit(0.0)).alias(f"c_{a}_{b}")
           for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]]))
@@ -166,12 +171,12 @@ def fit_cores(rows: DataFrame, steps: int = 4) -> DataFrame:
     estimates = _first_estimates(rows, LEVELS[0])
     for wider, group in zip((None, *LEVELS), LEVELS):
         if wider:
-            prior = reliable(rows.select(wider, group).distinct().join(estimates, wider).select(
+            prior = settled(rows.select(wider, group).distinct().join(estimates, wider).select(
                 group, *[F.col(e).alias(f"p_{e}") for e in ESTIMATES]))
             estimates = prior.withColumnsRenamed({f"p_{e}": e for e in ESTIMATES})
         for _ in range(steps):
             measured = _with_distance(rows, group, estimates)
-            cut = reliable(measured.groupBy(group).agg(
+            cut = settled(measured.groupBy(group).agg(
                 F.percentile_approx("distance2", CORE_SHARE, 2000).alias("__cut")))
             core = measured.join(broadcast_up_to(cut, BROADCAST_GROUPS), group)
             estimates = _moments(core.filter(F.col("distance2") <= F.col("__cut")), group)
@@ -179,7 +184,7 @@ def fit_cores(rows: DataFrame, steps: int = 4) -> DataFrame:
                 own = F.col("size") / (F.col("size") + F.lit(CORE_SHARE * HALF_OWN))
                 estimates = estimates.join(prior, group).select(
                     group, *[(own * F.col(e) + (1 - own) * F.col(f"p_{e}")).alias(e) for e in ESTIMATES])
-            estimates = reliable(estimates)
+            estimates = settled(estimates)
     return estimates
 
 
