@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.llm.common import BLANKS, broadcast_up_to, let, read_table, reliable, row_key, text_or_empty, words
@@ -30,6 +30,8 @@ FEATURES = tuple(LEAST_SPREAD)
 
 FEW_REPEATS = 30
 CORE_SHARE = 0.75
+#: Shells of distance for each unit of log(1 + squared distance); one holds a few percent of a group.
+SHELLS = 32
 #: A group with so many documents counts half in its estimates; the rest comes from the wider group.
 HALF_OWN = 200
 #: Peer groups from the widest, all that pass the base rule, to the narrowest.
@@ -105,41 +107,28 @@ def transformed() -> dict[str, Column]:
     }
 
 
-ESTIMATES = tuple([f"m_{a}" for a in FEATURES] + [f"c_{a}_{b}" for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]])
+PAIRS = [(a, b) for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]]
+ESTIMATES = tuple([f"m_{a}" for a in FEATURES] + [f"c_{a}_{b}" for a, b in PAIRS])
 
 
-def _moments(frame: DataFrame, group: str) -> DataFrame:
-    """Size, mean, and covariance with a floor on each deviation, of each group."""
-    found = frame.groupBy(group).agg(
-        F.count(F.lit(1)).alias("size"), *[F.avg(f"__{a}").alias(f"m_{a}") for a in FEATURES],
-        *[F.covar_pop(f"__{a}", f"__{b}").alias(f"c_{a}_{b}")
-          for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]])
-    return found.withColumns({f"c_{a}_{a}": F.col(f"c_{a}_{a}") + F.lit(LEAST_SPREAD[a] ** 2)
-                              for a in FEATURES})
+def _with_distance(frame: DataFrame) -> DataFrame:
+    """Add the squared Mahalanobis distance ``distance2`` of each row to its group's core.
 
-
-def _cholesky(moments: DataFrame) -> DataFrame:
-    """Replace the covariance by its lower triangular factor, entry by entry."""
+    The estimates in the row are used up: the covariance becomes its lower
+    triangular factor, entry by entry, which then whitens the statistics.
+    """
     for i, a in enumerate(FEATURES):
         for j, b in enumerate(FEATURES[:i + 1]):
             rest = reduce(lambda x, k: x - F.col(f"l_{a}_{k}") * F.col(f"l_{b}_{k}"),
                           FEATURES[:j], F.col(f"c_{a}_{b}"))
             entry = F.sqrt(F.greatest(rest, F.lit(1e-9))) if i == j else rest / F.col(f"l_{b}_{b}")
-            moments = moments.withColumn(f"l_{a}_{b}", entry)
-    return moments.drop(*[c for c in moments.columns if c.startswith("c_")])
-
-
-def _with_distance(frame: DataFrame, group: str, estimates: DataFrame) -> DataFrame:
-    """Add the squared Mahalanobis distance ``distance2`` of each row to its group's core."""
-    model = _cholesky(estimates.select(group, *ESTIMATES))
-    frame = frame.join(broadcast_up_to(model, BROADCAST_GROUPS), group, "left")
-    for i, a in enumerate(FEATURES):
+            frame = frame.withColumn(f"l_{a}_{b}", entry)
         rest = reduce(lambda x, k: x - F.col(f"l_{a}_{k}") * F.col(f"__z_{k}"),
                       FEATURES[:i], F.col(f"__{a}") - F.col(f"m_{a}"))
         frame = frame.withColumn(f"__z_{a}", rest / F.col(f"l_{a}_{a}"))
     parts = [F.col(f"__z_{a}") * F.col(f"__z_{a}") for a in FEATURES]
     return frame.withColumn("distance2", reduce(lambda x, y: x + y, parts)).drop(
-        *[f"__z_{a}" for a in FEATURES], *[c for c in model.columns if c != group])
+        *ESTIMATES, *[f"__z_{a}" for a in FEATURES], *[f"l_{a}_{b}" for a, b in PAIRS])
 
 
 def settled(groups: DataFrame) -> DataFrame:
@@ -147,45 +136,72 @@ def settled(groups: DataFrame) -> DataFrame:
     return reliable(groups.coalesce(1))
 
 
-def _first_estimates(rows: DataFrame, group: str) -> DataFrame:
-    """Medians and quartile spreads, from which the widest group sets out."""
-    quartiles = rows.groupBy(group).agg(*[
-        F.percentile_approx(f"__{a}", [0.25, 0.5, 0.75], 2000).alias(f"q_{a}") for a in FEATURES])
+def _first_estimates(rows: DataFrame) -> DataFrame:
+    """Medians and quartile spreads of the groups of every level, from which the fit sets out."""
+    quartiles = rows.withColumn("__group", F.explode(F.array(*LEVELS))).groupBy("__group").agg(
+        F.count(F.lit(1)).alias("size"),
+        *[F.percentile_approx(f"__{a}", [0.25, 0.5, 0.75], 200).alias(f"q_{a}") for a in FEATURES])
     spread = {a: F.greatest((F.get(f"q_{a}", F.lit(2)) - F.get(f"q_{a}", F.lit(0))) / 1.349,
                             F.lit(LEAST_SPREAD[a])) for a in FEATURES}
-    return settled(quartiles.select(
-        group, *[F.get(f"q_{a}", F.lit(1)).alias(f"m_{a}") for a in FEATURES],
-        *[(spread[a] * spread[a] if a == b else F.lit(0.0)).alias(f"c_{a}_{b}")
-          for i, a in enumerate(FEATURES) for b in FEATURES[:i + 1]]))
+    return quartiles.select(
+        "__group", "size", *[F.get(f"q_{a}", F.lit(1)).alias(f"m_{a}") for a in FEATURES],
+        *[(spread[a] * spread[a] if a == b else F.lit(0.0)).alias(f"c_{a}_{b}") for a, b in PAIRS])
+
 
+def _core_estimates(measured: DataFrame) -> DataFrame:
+    """Size, mean, and covariance with a floor on each deviation, of each group's core.
 
-def fit_cores(rows: DataFrame, steps: int = 4) -> DataFrame:
+    One pass adds up thin shells of equal distance; the core is made of the
+    innermost shells that together hold ``CORE_SHARE`` of the group.
+    """
+    value = {a: F.col(f"__{a}") for a in FEATURES}
+    shells = measured.groupBy("__group", F.floor(SHELLS * F.log1p("distance2")).alias("__shell")).agg(
+        F.count(F.lit(1)).alias("size"), *[F.sum(value[a]).alias(f"m_{a}") for a in FEATURES],
+        *[F.sum(value[a] * value[b]).alias(f"c_{a}_{b}") for a, b in PAIRS])
+    group = Window.partitionBy("__group")
+    inside = F.sum("size").over(group.orderBy("__shell")) - F.col("size")
+    core = shells.withColumn("__core", inside < CORE_SHARE * F.sum("size").over(group)).filter("__core")
+    sums = core.groupBy("__group").agg(*[F.sum(c).alias(c) for c in ("size", *ESTIMATES)])
+    mean = {a: F.col(f"m_{a}") / F.col("size") for a in FEATURES}
+    return sums.select(
+        "__group", "size", *[mean[a].alias(f"m_{a}") for a in FEATURES],
+        *[(F.col(f"c_{a}_{b}") / F.col("size") - mean[a] * mean[b]
+           + F.lit(LEAST_SPREAD[a] ** 2 if a == b else 0.0)).alias(f"c_{a}_{b}") for a, b in PAIRS])
+
+
+def fit_cores(rows: DataFrame, steps: int = 6) -> DataFrame:
     """Minimum-covariance-determinant estimates of each narrowest peer group.
 
-    ``rows`` has the groups' names in the columns ``LEVELS`` and the transformed
-    statistics.  Every step takes the three quarters of a group that are
-    nearest to its current centre and fits mean and covariance to them anew.
-    A group sets out from the estimates of the wider one, and they are mixed
-    into its own as if ``HALF_OWN`` documents had brought them.
+    ``rows`` has the transformed statistics and, in the columns ``LEVELS``, the
+    names of the groups, texts that differ from level to level.  Every step
+    takes the three quarters of a group that are nearest to its current centre
+    and fits mean and covariance to them anew, for all levels at once.  The
+    estimates of the wider group are then mixed in as if ``HALF_OWN`` documents
+    had brought them.
     """
-    estimates = _first_estimates(rows, LEVELS[0])
-    for wider, group in zip((None, *LEVELS), LEVELS):
-        if wider:
-            prior = settled(rows.select(wider, group).distinct().join(estimates, wider).select(
-                group, *[F.col(e).alias(f"p_{e}") for e in ESTIMATES]))
-            estimates = prior.withColumnsRenamed({f"p_{e}": e for e in ESTIMATES})
-        for _ in range(steps):
-            measured = _with_distance(rows, group, estimates)
-            cut = settled(measured.groupBy(group).agg(
-                F.percentile_approx("distance2", CORE_SHARE, 2000).alias("__cut")))
-            core = measured.join(broadcast_up_to(cut, BROADCAST_GROUPS), group)
-            estimates = _moments(core.filter(F.col("distance2") <= F.col("__cut")), group)
-            if wider:
-                own = F.col("size") / (F.col("size") + F.lit(CORE_SHARE * HALF_OWN))
-                estimates = estimates.join(prior, group).select(
-                    group, *[(own * F.col(e) + (1 - own) * F.col(f"p_{e}")).alias(e) for e in ESTIMATES])
-            estimates = settled(estimates)
-    return estimates
+    groups = settled(rows.select(*LEVELS).distinct())
+    near = F.broadcast if groups.count() <= BROADCAST_GROUPS else lambda frame: frame
+
+    def mixed(own: DataFrame) -> DataFrame:
+        found = groups
+        for level in LEVELS:
+            found = found.join(near(own.select(
+                F.col("__group").alias(level), F.struct("size", *ESTIMATES).alias(f"fit{level}"))), level)
+        for wider, level in zip(LEVELS, LEVELS[1:]):
+            fit, prior = F.col(f"fit{level}"), F.col(f"fit{wider}")
+            share = fit["size"] / (fit["size"] + F.lit(CORE_SHARE * HALF_OWN))
+            found = found.withColumn(f"fit{level}", F.struct(fit["size"].alias("size"), *[
+                (share * fit[e] + (1 - share) * prior[e]).alias(e) for e in ESTIMATES]))
+        return found
+
+    own = settled(_first_estimates(rows))
+    for _ in range(steps):
+        fits = mixed(own).select("__peers", F.inline(F.array(*[F.struct(
+            F.col(level).alias("__group"), *[F.col(f"fit{level}")[e].alias(e) for e in ESTIMATES])
+            for level in LEVELS])))
+        measured = _with_distance(rows.drop("__all", "__lang").join(near(fits), "__peers"))
+        own = settled(_core_estimates(measured))
+    return settled(mixed(own).select("__peers", *[F.col("fit__peers")[e].alias(e) for e in ESTIMATES]))
 
 
 def judge_quality(measured: DataFrame, max_distance2: float = MAX_DISTANCE2) -> DataFrame:
@@ -200,12 +216,12 @@ def judge_quality(measured: DataFrame, max_distance2: float = MAX_DISTANCE2) ->
     are replaced.
     """
     judged = measured.withColumns({
-        "base_failed": base_failed(), "__all": base_failed(), "__lang": F.to_json(F.struct("lang")),
+        "base_failed": base_failed(), "__all": F.lit("all"), "__lang": F.concat(F.lit("lang"), F.to_json(F.struct("lang"))),
         "__peers": F.to_json(F.struct("lang", "source")), **transformed()})
     own = [f"__{a}" for a in FEATURES]
     estimates = fit_cores(judged.filter(~F.col("base_failed")).select(*LEVELS, *own))
     near = F.coalesce(F.col("distance2") <= max_distance2, F.lit(False))
-    return _with_distance(judged, "__peers", estimates).withColumn(
+    return _with_distance(judged.join(broadcast_up_to(estimates, BROADCAST_GROUPS), "__peers", "left")).withColumn(
         "kept", ~F.col("base_failed") & near).drop(*LEVELS, *own)
 
 

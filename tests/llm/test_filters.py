@@ -54,39 +54,48 @@ def test_a_rare_source_is_not_its_own_measure(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(300), 2000, 2001, 2002]
 
 
-def plain_core(x, start, prior=None):
-    """The estimates of one group after four steps, by numpy."""
-    mean, cov = start
-    for _ in range(4):
-        d = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
-        core = x[d <= np.sort(d)[int(np.ceil(0.75 * len(d))) - 1]]
-        mean, cov = core.mean(axis=0), np.cov(core.T, bias=True).reshape(4, 4) + np.diag([v ** 2 for v in quality.LEAST_SPREAD.values()])
-        if prior:
-            own = len(core) / (len(core) + 150)
-            mean, cov = (own * a + (1 - own) * b for a, b in zip((mean, cov), prior))
-    return mean, cov
-
-
-def test_distances_agree_with_plain_estimates(spark):
+def plain_start(x):
+    """Medians and quartile spreads of one group, by numpy."""
+    low, middle, high = (np.array([np.sort(c)[int(np.ceil(q * len(c))) - 1] for c in x.T]) for q in (0.25, 0.5, 0.75))
+    return len(x), middle, np.diag(np.maximum((high - low) / 1.349, list(quality.LEAST_SPREAD.values())) ** 2)
+
+
+def plain_core(x, mean, cov):
+    """The estimates of one group from its innermost shells that hold three quarters of it, by numpy."""
+    d = np.einsum("ij,jk,ik->i", x - mean, np.linalg.inv(cov), x - mean)
+    shell = np.floor(quality.SHELLS * np.log1p(d))
+    core = x[[np.sum(shell < s) < 0.75 * len(x) for s in shell]]
+    return len(core), core.mean(axis=0), np.cov(core.T, bias=True).reshape(4, 4) + np.diag(
+        [v ** 2 for v in quality.LEAST_SPREAD.values()])
+
+
+def test_estimates_agree_with_plain_ones(spark):
     rng = np.random.default_rng(4)
     names = [f"__{a}" for a in quality.FEATURES]
     groups = {("en", "a"): 120, ("en", "b"): 30, ("de", "a"): 60}
     values = {g: rng.normal(size=(n, 4)) @ rng.normal(size=(4, 4)) + i for i, (g, n) in enumerate(groups.items())}
-    rows = [(0, lang, lang + source, *map(float, x)) for (lang, source), found in values.items() for x in found]
-    frame = spark.createDataFrame(rows, ", ".join(["__all int", "__lang string", "__peers string", *(f"{n} double" for n in names)]))
-    found = {r["__peers"]: r for r in quality.fit_cores(frame).collect()}
-    everything = np.concatenate(list(values.values()))
-    low, middle, high = (np.array([np.sort(c)[int(np.ceil(q * len(c))) - 1] for c in everything.T]) for q in (0.25, 0.5, 0.75))
-    spread = np.maximum((high - low) / 1.349, list(quality.LEAST_SPREAD.values()))
-    whole = plain_core(everything, (middle, np.diag(spread ** 2)))
-    for lang in ("en", "de"):
-        wider = plain_core(np.concatenate([v for (of, _), v in values.items() if of == lang]), whole, whole)
-        for source in [s for of, s in values if of == lang]:
-            mean, cov = plain_core(values[lang, source], wider, wider)
-            own = found[lang + source]
-            assert np.allclose([own[f"m_{a}"] for a in quality.FEATURES], mean)
-            assert np.allclose([own[f"c_{a}_{b}"] for i, a in enumerate(quality.FEATURES) for b in quality.FEATURES[:i + 1]],
-                               cov[np.tril_indices(4)])
+    rows = [("all", lang, lang + source, *map(float, x)) for (lang, source), found in values.items() for x in found]
+    frame = spark.createDataFrame(rows, ", ".join([*(f"{n} string" for n in quality.LEVELS), *(f"{n} double" for n in names)]))
+    found = {r["__peers"]: r for r in quality.fit_cores(frame, steps=6).collect()}
+
+    members = {name: np.array([r[3:] for r in rows if name in r[:3]]) for name in {n for r in rows for n in r[:3]}}
+    wider = {"ena": "en", "enb": "en", "dea": "de", "en": "all", "de": "all"}
+
+    def mixed(own, name):
+        size, mean, cov = own[name]
+        if name not in wider:
+            return mean, cov
+        share = size / (size + 150)
+        return tuple(share * mine + (1 - share) * theirs for mine, theirs in zip((mean, cov), mixed(own, wider[name])))
+
+    own = {name: plain_start(x) for name, x in members.items()}
+    for _ in range(6):
+        own = {name: plain_core(x, *mixed(own, name)) for name, x in members.items()}
+    assert set(found) == {"ena", "enb", "dea"}
+    for name, fit in found.items():
+        mean, cov = mixed(own, name)
+        assert np.allclose([fit[f"m_{a}"] for a in quality.FEATURES], mean)
+        assert np.allclose([fit[f"c_{a}_{b}"] for a, b in quality.PAIRS], cov[np.tril_indices(4)])
 
 
 def test_repetition_alone_makes_an_outlier(spark):
