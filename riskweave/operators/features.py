@@ -148,6 +148,32 @@ def behaviour_profile(txn: DataFrame) -> DataFrame:
     )
 
 
+def monthly_features(txn: DataFrame) -> DataFrame:
+    """The 15 model features of every customer as they stood at the end of each month.
+
+    ``month`` runs over the UTC calendar months in which anyone paid; a customer
+    has a row from their first payment on, also for months without one of their
+    own.  Payments are summed up by customer and month before the running totals,
+    so that a customer with very many of them is a short history like any other.
+    """
+    partial = valid_payments(txn).groupBy("CustomerId", F.date_format("event_time", "yyyy-MM").alias("month")).agg(
+        F.coalesce(F.sum("Amount"), F.lit(0.0)).alias("total"), F.count("Amount").alias("n"),
+        F.min("event_time").alias("first_t"), F.max("event_time").alias("last_t"))
+    calendar = partial.groupBy("month").agg(F.max("last_t").alias("snapshot")).agg(
+        F.sort_array(F.collect_list(F.struct("month", "snapshot")))).scalar()
+    in_order = Window.partitionBy("CustomerId").orderBy("month")
+    history = partial.select(
+        "CustomerId", "last_t", F.sum("total").over(in_order).alias("total"), F.sum("n").over(in_order).alias("n"),
+        F.min("first_t").over(in_order).alias("first_t"), F.col("month").alias("since"),
+        F.lead("month").over(in_order).alias("until"))
+    # What a month left behind stands until the customer pays again.
+    standing = history.withColumn("calendar", calendar).withColumn("at", F.explode(F.filter("calendar", lambda m: (
+        m["month"] >= F.col("since")) & (F.col("until").isNull() | (m["month"] < F.col("until"))))))
+    day = utc_day(F.col("at.snapshot"))
+    features = derived_feature_columns("total", "n", F.datediff(day, utc_day("last_t")), F.datediff(day, utc_day("first_t")))
+    return standing.select("CustomerId", F.col("at.month").alias("month"), *[features[f].alias(f) for f in MODEL_FEATURES])
+
+
 def training_features(txn: DataFrame, date_basis: str = "age", clip_log: bool = True) -> DataFrame:
     """The 15 model features per customer.
 

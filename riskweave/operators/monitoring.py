@@ -4,6 +4,7 @@
   by running counts over range-partitioned times; a customer with very many
   payments spreads over many tasks, and no payment is paired with a probe.
 * ``feature_drift``: population stability of each month's values against a baseline.
+* ``category_migration``: moves of customers between risk categories from month to month.
 """
 
 from __future__ import annotations
@@ -87,3 +88,17 @@ def feature_drift(baseline: DataFrame, later: DataFrame, features: list[str], co
     return bins.join(months, ["month", "feature"]).groupBy("month", "feature").agg(
         F.first("records").alias("records"),
         F.sum((a - b) * F.log((a + EPSILON) / (b + EPSILON))).alias("drift"))
+
+
+def category_migration(rated: DataFrame) -> DataFrame:
+    """How many customers went from each ``risk_category`` to each other one, month by month.
+
+    ``rated`` has one row for each customer and ``month`` from the customer's
+    first one on.  A customer's first month counts as a move from ``New``.
+    """
+    before = F.lag("risk_category").over(Window.partitionBy("CustomerId").orderBy("month"))
+    moves = rated.select("month", F.coalesce(before, F.lit("New")).alias("from_category"),
+                         F.col("risk_category").alias("to_category"))
+    counted = moves.groupBy("month", "from_category", "to_category").agg(F.count(F.lit(1)).alias("customers"))
+    return counted.withColumn("share", F.col("customers") / F.sum("customers").over(
+        Window.partitionBy("month", "from_category")))

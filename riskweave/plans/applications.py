@@ -121,7 +121,7 @@ def assess_behaviour_profiles(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(f"{out}/offers")
 
 
-def _scored_features_sql(features_rel: str) -> str:
+def scored_features_sql(features_rel: str) -> str:
     """SQL computing p from a relation with the 15 features and the scorecard table."""
     terms = " + ".join(
         f"(SELECT weight FROM scorecard WHERE feature = '{f}') * "
@@ -161,7 +161,7 @@ ASSESS_BEHAVIOUR_PROFILES_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM assessments),
 ok AS (SELECT * FROM r WHERE len({_PROFILE_ERRORS}) = 0),
 feats AS ({_PROFILE_FEATURES}),
-s AS {_scored_features_sql('feats')}
+s AS {scored_features_sql('feats')}
 SELECT request_id, coalesce(customer_id, 'DASHBOARD_USER') AS customer_id, {_OFFER_COLUMNS}
 FROM s"""
 
@@ -175,7 +175,7 @@ def score_customers_from_transactions(spark: SparkSession, data_dir: str) -> Dat
 
 SCORE_CUSTOMERS_FROM_TRANSACTIONS_SQL = f"""
 WITH {TRAINING_FEATURES},
-s AS {_scored_features_sql('tf')}
+s AS {scored_features_sql('tf')}
 SELECT CustomerId, p AS risk_probability, p >= 0.5 AS is_high_risk,
        CASE WHEN p < 0.3 THEN 'Low' WHEN p < 0.7 THEN 'Medium' ELSE 'High' END AS risk_category
 FROM s"""
@@ -209,7 +209,7 @@ bp AS (
     FROM act),
 ok AS (SELECT * FROM bp WHERE len({_PROFILE_ERRORS}) = 0),
 feats AS ({_PROFILE_FEATURES}),
-s AS {_scored_features_sql('feats')}
+s AS {scored_features_sql('feats')}
 SELECT CustomerId, {_OFFER_COLUMNS}
 FROM s"""
 

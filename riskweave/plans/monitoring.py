@@ -11,7 +11,9 @@ from riskweave.operators import features as ft
 from riskweave.operators import monitoring as mo
 from riskweave.operators import scoring as sc
 from riskweave.operators import segments as sg
+from riskweave.plans.applications import scored_features_sql
 from riskweave.plans.segmentation import cleaned_rfm
+from riskweave.plans.sql_common import FEATURES_FROM_BASE, VALID_PAYMENTS
 from riskweave.session import shared_dir
 from riskweave.sources.tables import read_applications, read_scorecard, read_transactions
 
@@ -63,3 +65,27 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         apps.select("request_id", F.date_format("received_at", "yyyy-MM").alias("month")), "request_id")
     baseline = ft.training_features(read_transactions(spark, data_dir))
     return mo.feature_drift(baseline, later, MODEL_FEATURES, CODE_FEATURES)
+
+
+def risk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers move between the scorecard's risk categories: does the portfolio get better or worse?"""
+    features = ft.monthly_features(read_transactions(spark, data_dir))
+    card = sc.Scorecard.from_table(read_scorecard(spark, data_dir))
+    return mo.category_migration(sc.scored(features, card, ["CustomerId", "month"]))
+
+
+RISK_MIGRATION_SQL = f"""
+WITH {VALID_PAYMENTS},
+months AS (SELECT *, row_number() OVER (ORDER BY month) AS k
+           FROM (SELECT strftime(t, '%Y-%m') AS month, max(t) AS s FROM valid GROUP BY 1)),
+base AS (
+    SELECT CustomerId, month, k, coalesce(sum(Amount), 0)::DOUBLE AS T, count(Amount) AS N,
+           date_diff('day', max(t)::DATE, s::DATE) AS L, date_diff('day', min(t)::DATE, s::DATE) AS F
+    FROM months JOIN valid ON t <= s GROUP BY CustomerId, month, k, s),
+feats AS (SELECT CustomerId, month, k, {FEATURES_FROM_BASE} FROM base),
+rated AS (SELECT CustomerId, month, k, CASE WHEN p < 0.3 THEN 'Low' WHEN p < 0.7 THEN 'Medium' ELSE 'High' END AS c
+          FROM {scored_features_sql('feats')}),
+moves AS (SELECT now.month, coalesce(before.c, 'New') AS from_category, now.c AS to_category, count(*) AS customers
+          FROM rated now LEFT JOIN rated before ON before.CustomerId = now.CustomerId AND before.k = now.k - 1
+          GROUP BY ALL)
+SELECT *, customers / sum(customers) OVER (PARTITION BY month, from_category) AS share FROM moves"""

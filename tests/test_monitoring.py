@@ -11,6 +11,7 @@ from riskweave.plans import applications as ap
 from riskweave.plans import modelling as md
 from riskweave.plans import monitoring as mn
 from riskweave.sources.tables import read_applications, read_feature_list, read_transactions
+from tests.support import assert_same_rows, duck
 
 DAYS = timedelta(days=30)
 
@@ -81,3 +82,27 @@ def test_woe_model_selection(spark, sf0001, tmp_path):
     assert len(board) == 3 and sum(r.is_best for r in board) == 1
     assert {r.n_features for r in board} == {len(names)} and all(n.endswith("_WOE") for n in names)
     assert max(r.roc_auc for r in board if r.roc_auc is not None) >= 0.5
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_risk_migration_equals_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(mn.risk_migration(spark, data_dir), duck(data_dir, mn.RISK_MIGRATION_SQL))
+
+
+def test_a_customer_keeps_a_standing_in_months_without_payments(spark):
+    rows = [("a", "2024-01-31T23:59:59Z", 10.0), ("b", "2024-02-01T00:00:00Z", float("nan")), ("b", "2024-05-02T00:00:00Z", 5.0),
+            ("a", "2024-05-01T00:00:00Z", -4.0), ("c", "unreadable", 1.0)]
+    got = ft.monthly_features(spark.createDataFrame(rows, "CustomerId string, TransactionStartTime string, Amount double"))
+    assert {(r.CustomerId, r.month): (r.total_amount, r.transaction_count, r.days_since_last_transaction)
+            for r in got.collect()} == {
+        ("a", "2024-01"): (10, 1, 0), ("a", "2024-02"): (10, 1, 1), ("a", "2024-05"): (6, 2, 1),
+        ("b", "2024-02"): (0, 0, 0), ("b", "2024-05"): (5, 1, 0)}
+
+
+def test_moves_between_categories(spark):
+    rows = [("a", "2024-01", "Low"), ("a", "2024-02", "High"), ("b", "2024-01", "Low"), ("b", "2024-02", "Low"), ("c", "2024-02", "Low")]
+    got = mo.category_migration(spark.createDataFrame(rows, "CustomerId string, month string, risk_category string"))
+    assert sorted(map(tuple, got.collect())) == [
+        ("2024-01", "New", "Low", 2, 1.0), ("2024-02", "Low", "High", 1, 0.5), ("2024-02", "Low", "Low", 1, 0.5),
+        ("2024-02", "New", "Low", 1, 1.0)]
