@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from riskweave.operators import preprocess as pp
 from riskweave.operators import segments as sg
 from riskweave.plans import segmentation as seg
+from riskweave.sources.tables import read_transactions
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -59,3 +60,21 @@ def test_segments_are_a_kmeans_partition(spark, sf001):
     assert scores == sorted(scores, reverse=True)
     assert sum(r.n_customers for r in prof) == len(pdf)
     assert [r.is_high_risk for r in prof] == [True, False, False]
+
+
+def test_all_starts_share_their_passes(spark, sf001):
+    clean = seg.cleaned_rfm(read_transactions(spark, sf001))
+    spark.sparkContext.setJobGroup("segments", "clustering")
+    try:
+        sg.segment_customers(clean)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Ten starts that each took its own passes would need several hundred jobs.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("segments")) < 150
+
+
+def test_fewer_distinct_customers_than_segments(spark):
+    rows = [(f"C{i}", 5.0, 2.0, 10.0 + i // 2, 10.0 + i // 2) for i in range(4)]
+    df = spark.createDataFrame(rows, "CustomerId string, Recency double, Frequency double, Monetary double, Monetary_abs double")
+    got = {r.CustomerId: r.cluster for r in sg.segment_customers(df).collect()}
+    assert got["C0"] == got["C1"] != got["C2"] == got["C3"] and set(got.values()) == {0, 1}
