@@ -1,5 +1,6 @@
 import pytest
 
+from riskweave.functions.timecols import parse_event_time
 from riskweave.plans import payments as pay
 from tests.support import assert_same_rows, duck
 
@@ -36,3 +37,12 @@ def test_a_refused_batch_leaves_nothing_behind(spark, sf0001, tmp_path):
     every = pay.ingest_transactions(spark, sf0001).toPandas()
     assert len(landed) == report[report.loaded].payments.sum()
     assert set(landed.TransactionId) == set(every[every.BatchId.isin(whole)].TransactionId)
+
+
+def test_event_times_keep_microseconds_and_refuse_other_shapes(spark):
+    rows = [("2025-11-15T02:18:49.12345678901234567890+03:00", "2025-11-14 23:18:49.123456"),
+            ("2025-11-15 02:18:49.5", "2025-11-15 02:18:49.5"), ("2025-11-15T02:18:49-18:00", "2025-11-15 20:18:49"),
+            ("2025-02-29T00:00:00Z", None), ("2025-11-15T24:00:00Z", None), ("2025-11-15T02:18:49+19:00", None),
+            ("2025-11-15", None), (" 2025-11-15T02:18:49Z", None), ("2025-11-15T02:18:49Z\n", None), (None, None)]
+    got = spark.createDataFrame(rows, "text string, at string").select("at", parse_event_time("text").cast("string").alias("t"))
+    assert [r.t for r in got.collect()] == [at for _, at in rows]
