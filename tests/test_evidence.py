@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from riskweave.operators import woe as wo
 from riskweave.plans import evidence as ev
 from riskweave.plans import profiling as pf
+from riskweave.sources.tables import TRANSACTIONS_SCHEMA
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -64,3 +65,17 @@ def test_build_writes_outputs(spark, sf0001, tmp_path):
     model = wo.WoeModel.load(spark, f"{out}/model")
     assert set(model.features) == set(wo.WOE_FEATURES)
     assert spark.read.parquet(f"{out}/encoded").count() > 0
+
+
+def test_event_times_are_read_once_for_all_features(spark):
+    payments = spark.createDataFrame([(None,) * len(TRANSACTIONS_SCHEMA)], TRANSACTIONS_SCHEMA)
+    plan = wo.woe_inputs(payments)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
+
+
+def test_bins_are_closed_on_the_right(spark):
+    values = [None, -9.0, 1.0, 2.0, 2.5, 3.0, 4.0, 99.0, float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    found = df.select(wo.bin_index(F.col("v"), [1.0, 2.0, 3.0, 4.0]).alias("bin"), wo.bin_index(F.col("v"), [1.0]).alias("one"))
+    assert [tuple(r) for r in found.collect()] == [
+        (None, None), (0, 0), (0, 0), (0, 0), (1, 0), (1, 0), (2, 0), (2, 0), (2, 0)]
