@@ -57,3 +57,10 @@ def test_exact_quantiles_between_brackets(spark, monkeypatch):
     for r in pf.exact_quantiles(long, probs).collect():
         values = table[r["column"]]
         assert np.allclose(r["q"], np.quantile(values[~np.isnan(values)], probs), atol=1e-12)
+
+
+def test_exact_quantiles_are_computed_once(spark):
+    long = spark.range(100).select(F.lit("c").alias("column"), F.col("id").cast("double").alias("value"))
+    found = pf.exact_quantiles(long, [0.5])
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.first()["q"] == [49.5]
