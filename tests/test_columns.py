@@ -2,6 +2,8 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
+
 from riskweave.functions.bands import MODEL_FEATURES
 from riskweave.operators import columns as co
 from riskweave.operators import features as ft
@@ -83,3 +85,16 @@ def test_model_inputs_of_an_unknown_table(spark):
     assert found.columns == ["id", "h", "f", "g"]
     assert sorted(map(tuple, found.collect())) == [
         ("a", 2.0, 1.5, None), ("b", 4.0, -20.0, None), ("c", 4.0, -9.25, None), ("d", 4.0, -9.25, None), ("e", 9.0, -9.25, None)]
+
+
+def test_model_inputs_compute_their_table_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(i):
+        seen.add(1)
+        return float(i)
+
+    table = spark.range(5).select(F.col("id").cast("string").alias("id"), counted("id").alias("f"))
+    assert co.model_inputs(table, ["f"], "id").count() == 5
+    assert seen.value == 5
