@@ -97,3 +97,15 @@ def test_training_and_selection(spark, sf001, tmp_path):
     assert log2.run_id.nunique() == 2 and len(log2) == 2 * len(log1)
     auc = log1[(log1.model == best.model) & (log1.key == "roc_auc")].value.iloc[0]
     assert float(auc) == pytest.approx(best.roc_auc)
+
+
+def test_changed_payments_are_noticed_without_reading_them(spark, tmp_path):
+    (tmp_path / "transactions.parquet").mkdir()
+    part = tmp_path / "transactions.parquet" / "part.parquet"
+    made = []
+    # Made up for the test: no table at all, so reading it would fail.
+    for text in ("one", "one", "three"):
+        if not part.exists() or part.read_text() != text:
+            part.write_text(text)
+        md._once(spark, str(tmp_path), "step", lambda: made.append(text))
+    assert made == ["one", "three"]
