@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.bands import MODEL_FEATURES
 from riskweave.operators import sampling as sm
+from riskweave.operators import training as tr
 from riskweave.plans import modelling as md
 from riskweave.plans import payments as pay
 from tests.support import duck
@@ -109,3 +110,18 @@ def test_changed_payments_are_noticed_without_reading_them(spark, tmp_path):
             part.write_text(text)
         md._once(spark, str(tmp_path), "step", lambda: made.append(text))
     assert made == ["one", "three"]
+
+
+@pytest.mark.parametrize("name", ["logistic_regression", "gradient_boosting"])
+def test_counted_rows_teach_what_single_ones_do(spark, name):
+    kinds = [(0.0, 1.5, 0, 40), (0.0, 1.5, 1, 5), (2.0, 1.5, 0, 10), (2.0, -1.0, 1, 30), (5.0, -1.0, 0, 3), (5.0, -1.0, 1, 9)]
+    counted = spark.createDataFrame(kinds, "a double, b double, label int, copies bigint").withColumn("weight", F.lit(2.0))
+    single = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copy", "copies")
+    counted = counted.withColumn("weight", F.col("weight") * F.col("copies"))
+    scalers = [tr.Scaler.fit(single, ["a", "b"]), tr.Scaler.fit_counted(counted, ["a", "b"])]
+    assert scalers[0].mus == pytest.approx(scalers[1].mus) and scalers[0].sigmas == pytest.approx(scalers[1].sigmas)
+    one, other = (tr.fit_model(name, rows, scaler) for rows, scaler in zip((single, counted), scalers))
+    p, q = ({(r.a, r.b): r.p for r in tr.class1_probability(m, counted, ["a", "b"]).collect()} for m in (one, other))
+    assert p == pytest.approx(q, abs=1e-6) and len(set(p.values())) > 1
+    assert tr.evaluate(tr.class1_probability(one, single, ["label"])) == pytest.approx(
+        tr.evaluate(tr.class1_probability(one, counted, ["label", "copies"])))
