@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from riskweave.functions.bands import MODEL_FEATURES
 from riskweave.operators import columns as co
 from riskweave.operators import features as ft
-from riskweave.sources.tables import read_feature_list, read_stage_table, read_transactions, write_feature_list
+from riskweave.sources.tables import (
+    TRANSACTIONS_SCHEMA, read_feature_list, read_payments_csv, read_stage_table, read_transactions, write_feature_list)
 
 
 def test_fallback_label_order(spark):
@@ -98,3 +99,21 @@ def test_model_inputs_compute_their_table_once(spark):
     table = spark.range(5).select(F.col("id").cast("string").alias("id"), counted("id").alias("f"))
     assert co.model_inputs(table, ["f"], "id").count() == 5
     assert seen.value == 5
+
+
+@pytest.mark.parametrize("odd, shared", [
+    ("plain", True), ('with "quotes", and commas', True), ("two\nlines", False), ('an end"\n"and a start', False), ("a\rreturn", False)])
+def test_csv_files_are_shared_by_tasks_where_lines_are_records(spark, tmp_path, odd, shared):
+    # Made up for the test.
+    rows = spark.range(500).select(*[
+        (F.col("id") if f.name == "TransactionId" else F.when(F.col("id") == 300, odd).otherwise("x") if f.name == "ProductId"
+         else F.lit(None)).cast(f.dataType).alias(f.name) for f in TRANSACTIONS_SCHEMA]).coalesce(1)
+    rows.write.option("header", True).option("escape", '"').csv(str(tmp_path / "export"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        found = read_payments_csv(spark, str(tmp_path / "export"))
+        assert (found.rdd.getNumPartitions() > 1) == shared
+        assert sorted(found.select("TransactionId", "ProductId").collect()) == sorted(rows.select("TransactionId", "ProductId").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
