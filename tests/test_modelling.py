@@ -1,4 +1,5 @@
 import math
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -125,3 +126,15 @@ def test_counted_rows_teach_what_single_ones_do(spark, name):
     assert p == pytest.approx(q, abs=1e-6) and len(set(p.values())) > 1
     assert tr.evaluate(tr.class1_probability(one, single, ["label"])) == pytest.approx(
         tr.evaluate(tr.class1_probability(one, counted, ["label", "copies"])))
+
+
+def test_models_are_fitted_side_by_side(spark):
+    all_started = Barrier(len(tr.MODEL_ORDER), timeout=20)
+
+    def fit(name):
+        all_started.wait()
+        raise ValueError(name)
+
+    run = md._compete(spark.range(1), fit)
+    assert run["failures"] == {name: repr(ValueError(name)) for name in tr.MODEL_ORDER}
+    assert run["best"] is None and not run["models"] and not run["results"]
