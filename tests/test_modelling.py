@@ -138,3 +138,13 @@ def test_models_are_fitted_side_by_side(spark):
     run = md._compete(spark.range(1), fit)
     assert run["failures"] == {name: repr(ValueError(name)) for name in tr.MODEL_ORDER}
     assert run["best"] is None and not run["models"] and not run["results"]
+
+
+def test_tree_models_for_importance_are_fitted_side_by_side(spark, monkeypatch):
+    both_started = Barrier(2, timeout=20)
+    monkeypatch.setattr(md, "_prepared", lambda spark, data_dir: None)
+    monkeypatch.setattr(md, "_model", lambda spark, data_dir, name: both_started.wait())
+    monkeypatch.setattr(tr, "importances", lambda model, name: [(name, "a", 0.25), (name, "b", 0.75)])
+    ranked = [(r.model, r.feature, r["rank"]) for r in md.feature_importance(spark, "none").collect()]
+    assert ranked == [("random_forest", "b", 1), ("random_forest", "a", 2),
+                      ("gradient_boosting", "b", 1), ("gradient_boosting", "a", 2)]
