@@ -78,3 +78,16 @@ def test_fewer_distinct_customers_than_segments(spark):
     df = spark.createDataFrame(rows, "CustomerId string, Recency double, Frequency double, Monetary double, Monetary_abs double")
     got = {r.CustomerId: r.cluster for r in sg.segment_customers(df).collect()}
     assert got["C0"] == got["C1"] != got["C2"] == got["C3"] and set(got.values()) == {0, 1}
+
+
+def test_cluster_sums_match_a_plain_count(spark):
+    rng = np.random.default_rng(1)
+    x = rng.integers(-2, 3, (500, 3)).astype(float)  # whole numbers: many customers are equally near to two centres
+    points = spark.createDataFrame(x.tolist(), ", ".join(f"{c} double" for c in sg.CLUSTER_INPUTS)).repartition(3)
+    centres = rng.integers(-2, 3, (4, 3, 3)).astype(float)
+    want = np.zeros((4, 3, 5))
+    for s, start in enumerate(centres):
+        for row in x:
+            far = [sum((row - c) ** 2) for c in start]
+            want[s, far.index(min(far))] += [1, *row, min(far)]
+    assert np.array_equal(sg.cluster_sums(sg.number_blocks(points), centres), want)
